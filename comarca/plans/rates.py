@@ -1,0 +1,44 @@
+"""Crime against income: offences by income band, per municipality and per respondent.
+
+The tables carry no population, so the per-inhabitant rate the project aims at
+cannot be computed yet. This job reports what the data supports: offences per
+municipality and per thousand contact respondents (the only count of people in
+the tables) within income bands of each year.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def crime_by_income_band(by_year: DataFrame, bands: int = 5) -> DataFrame:
+    """Per (Periodo, income_band): municipalities, income range, offences and rates.
+
+    ``by_year`` has one row per municipality-year with ``total_imputed``,
+    ``crime_total`` and ``total_DNIs``. Bands are quantile groups (1 = poorest)
+    of ``total_imputed`` within each year; the window runs over that
+    per-municipality table, partitioned by year.
+    """
+    rows = by_year.where(F.col("total_imputed").isNotNull() & F.col("crime_total").isNotNull())
+    band = F.ntile(bands).over(Window.partitionBy("Periodo").orderBy("total_imputed", "Municipios", "CP"))
+    per = rows.withColumn("income_band", band).groupBy("Periodo", "income_band").agg(
+        F.count(F.lit(1)).alias("n_municipalities"),
+        F.min("total_imputed").alias("income_min"),
+        F.max("total_imputed").alias("income_max"),
+        F.sum("crime_total").alias("offences"),
+        F.sum("total_DNIs").alias("respondents"),
+    )
+    return per.select(
+        "Periodo",
+        F.col("income_band").cast("int"),
+        F.col("n_municipalities").cast("bigint"),
+        "income_min",
+        "income_max",
+        F.col("offences").cast("bigint"),
+        (F.col("offences") / F.col("n_municipalities")).alias("offences_per_municipality"),
+        F.col("respondents").cast("bigint"),
+        F.when(F.col("respondents") > 0, 1000.0 * F.col("offences") / F.col("respondents")).alias(
+            "offences_per_1000_respondents"
+        ),
+    )
