@@ -26,25 +26,19 @@ from comarca.plans.exports import read_headed_csv, write_headed_csv
 from comarca.plans.merge import merge_monthly_files
 from comarca.session import work_path
 from comarca.sources import reports
-from comarca.sources.tables import (
-    CONTACT,
-    CRIME,
-    INCOME,
-    read_table,
-    scan_contact_answers,
-    scan_income_rows,
-)
+from comarca.sources import tables
+from comarca.sources.tables import CONTACT, CRIME, INCOME, read_table
 
 
 # ---------------------------------------------------------------- table readers
 
 
 def _contact(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_contact_answers(read_table(spark, folder, CONTACT))
+    return tables.scan_contact_answers(read_table(spark, folder, CONTACT))
 
 
 def _income(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_income_rows(read_table(spark, folder, INCOME))
+    return tables.scan_income_rows(read_table(spark, folder, INCOME))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,12 +48,12 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- scans and cleaning
 
 
-def scan_contact_answers_job(spark: SparkSession, folder: str) -> DataFrame:
+def scan_contact_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Contact export with missing-value tokens as nulls; values otherwise untouched."""
     return _contact(spark, folder)
 
 
-def scan_income_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+def scan_income_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Income export as text with tokens nulled and the year typed when it reads as one."""
     return _income(spark, folder)
 
@@ -296,7 +290,7 @@ def approx_income_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
 
 def income_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Income rows flagged with each rule they break, written to a quarantine table."""
-    text = scan_income_rows(read_table(spark, folder, INCOME), typed_period=False)
+    text = tables.scan_income_rows(read_table(spark, folder, INCOME), typed_period=False)
     out = work_path(spark, "income_quarantine")
     income_plan.income_quarantine(text).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
