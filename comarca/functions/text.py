@@ -20,7 +20,14 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None",
 # tab to carriage return, space, next line, no-break space, the U+2000 block, ...).
 WS = r"\p{IsWhite_Space}"
 
-_OUTER_WS = rf"^{WS}+|{WS}+$"
+# The same characters as a literal set, for btrim (no regex per row): U+0009 to
+# U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029,
+# U+202F, U+205F and U+3000.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Accented Latin letters that occur in ISO-8859-1 and their unaccented forms, in
 # the same order, for translate(); used to derive ASCII column names in Spark.
@@ -45,7 +52,7 @@ def is_token(c: str | Column) -> Column:
 
 def utrim(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space; inner text is kept."""
-    return F.regexp_replace(col_of(c), _OUTER_WS, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def only_whitespace(c: str | Column) -> Column:

@@ -29,26 +29,36 @@ def with_postcode(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("CP", utrim("cp"))
 
 
-def answer_triples(scanned: DataFrame) -> DataFrame:
-    """Distinct (CP, answer, dni) of rows with a postcode; answer and dni may be null.
-
-    This is the reference's keep-one-row-per-(dni, cp, answer) step reduced to the
-    columns the counts read, so it needs no ordering column.
+def person_answers(scanned: DataFrame) -> DataFrame:
+    """One row per (CP, dni) among rows with a postcode: ``answers``, the set given.
+
+    This folds the keep-one-row-per-(dni, cp, answer) step into one aggregate.
+    ``collect_set`` combines on the map side, so repeated answers, the postcode
+    holding a tenth of all rows and the shared test id all shrink before the
+    shuffle, which is hashed on (CP, dni) and so spreads a hot postcode. A null
+    dni forms its own row, so postcodes and answers seen only without a person
+    still appear, with zero respondents.
     """
     pruned = drop_empty_columns(scanned.select(*REQUIRED), keep=REQUIRED)
-    rows = pruned.select(utrim("cp").alias("CP"), F.col("funnel_q").alias("answer"), "dni")
-    return rows.where(F.col("CP").isNotNull()).dropDuplicates(["CP", "answer", "dni"])
+    rows = pruned.select(utrim("cp").alias("CP"), "dni", "funnel_q").where(F.col("CP").isNotNull())
+    return rows.groupBy("CP", "dni").agg(F.collect_set("funnel_q").alias("answers"))
+
+
+def discover_answers(scanned: DataFrame) -> list[str]:
+    """Sorted distinct answers of rows with a postcode (a one-column distinct)."""
+    rows = scanned.where(utrim("cp").isNotNull()).select(F.col("funnel_q").alias("answer"))
+    return discover_values(rows, "answer")
 
 
-def respondents_per_postcode(triples: DataFrame) -> DataFrame:
+def respondents_per_postcode(people: DataFrame) -> DataFrame:
     """``CP``, ``total_DNIs``: distinct non-null dni per postcode (0 when all are null)."""
-    return triples.groupBy("CP").agg(F.count_distinct("dni").alias("total_DNIs"))
+    return people.groupBy("CP").agg(F.count("dni").alias("total_DNIs"))
 
 
-def answer_respondents(triples: DataFrame) -> DataFrame:
+def answer_respondents(people: DataFrame) -> DataFrame:
     """``CP``, ``answer``, ``respondents``: distinct non-null dni per postcode and answer."""
-    answered = triples.where(F.col("answer").isNotNull())
-    return answered.groupBy("CP", "answer").agg(F.count("dni").alias("respondents"))
+    exploded = people.select("CP", "dni", F.explode("answers").alias("answer"))
+    return exploded.groupBy("CP", "answer").agg(F.count("dni").alias("respondents"))
 
 
 def contact_summary(scanned: DataFrame, answers: Sequence[str] | None = None) -> DataFrame:
@@ -57,10 +67,34 @@ def contact_summary(scanned: DataFrame, answers: Sequence[str] | None = None) ->
     Answer columns are named with accents dropped and spaces as '_', in sorted
     order of the answers. A postcode with rows of other answers only gets 0; one
     with no answered row at all gets null in every answer column.
+
+    Two code-generated aggregates: per (CP, dni) one flag per answer (max of a
+    boolean, combined on the map side so repeats and hot keys shrink before the
+    shuffle), then per CP a count of persons and of persons per flag.
     """
-    triples = answer_triples(scanned)
-    long = answer_respondents(triples)
-    return summary_from_counts(respondents_per_postcode(triples), long, answers)
+    values = sorted(answers) if answers is not None else discover_answers(scanned)
+    names = [answer_column_name(v) for v in values]
+    lowered = [n.lower() for n in names]
+    if len(set(lowered)) != len(lowered):
+        raise ValueError(f"answers give clashing column names: {names}")
+    pruned = drop_empty_columns(scanned.select(*REQUIRED), keep=REQUIRED)
+    rows = pruned.select(utrim("cp").alias("CP"), "dni", "funnel_q").where(F.col("CP").isNotNull())
+    answer = F.col("funnel_q")
+    flags = rows.groupBy("CP", "dni").agg(
+        F.max(answer.isNotNull()).alias("_answered"),
+        *[F.max(answer == F.lit(v)).alias(f"_a{i}") for i, v in enumerate(values)],
+    )
+    person = F.col("dni").isNotNull()
+    per_cp = flags.groupBy("CP").agg(
+        F.count("dni").alias("total_DNIs"),
+        F.max("_answered").alias("_answered"),
+        *[F.count(F.when(person & F.col(f"_a{i}"), 1)).alias(n) for i, n in enumerate(names)],
+    )
+    return per_cp.select(
+        "CP",
+        F.col("total_DNIs").cast("bigint"),
+        *[F.when(F.col("_answered"), F.col(n)).cast("bigint").alias(n) for n in names],
+    )
 
 
 def summary_from_counts(
