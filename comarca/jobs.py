@@ -9,6 +9,8 @@ quarantine tables, merge state) write under the shared folder named by
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -343,21 +345,34 @@ def crime_report_validation(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- joined jobs
 
 
+def _build_together(spark: SparkSession, folder: str, *builders) -> list[DataFrame]:
+    """Build independent sub-plans in parallel threads.
+
+    Building a sub-plan runs its small discovery jobs (report headers, answer
+    names, the global median); Spark schedules jobs from several threads at once,
+    so those round trips overlap instead of adding up.
+    """
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = [pool.submit(b, spark, folder) for b in builders]
+        return [f.result() for f in futures]
+
+
 def join_income_crime(spark: SparkSession, folder: str) -> DataFrame:
     """Income per municipality-year joined with the crime lines of the same name."""
-    return joins.join_income_crime(income_summary(spark, folder), crime_table(spark, folder))
+    income, crime = _build_together(spark, folder, income_summary, crime_table)
+    return joins.join_income_crime(income, crime)
 
 
 def income_contact_join(spark: SparkSession, folder: str) -> DataFrame:
     """Income per municipality-year with the contact counts of its postcode."""
-    return joins.join_contacts(income_summary(spark, folder), contact_summary(spark, folder))
+    income, contact = _build_together(spark, folder, income_summary, contact_summary)
+    return joins.join_contacts(income, contact)
 
 
 def enriched_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship: income, crime counts and contact counts per municipality and year."""
-    return joins.enriched_municipalities(
-        income_summary(spark, folder), crime_table(spark, folder), contact_summary(spark, folder)
-    )
+    income, crime, contact = _build_together(spark, folder, income_summary, crime_table, contact_summary)
+    return joins.enriched_municipalities(income, crime, contact)
 
 
 def enriched_municipalities_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,14 +389,14 @@ def _contact_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_municipalities_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Income rows with their own year's total offences and the contact total."""
-    return joins.enriched_by_year(
-        income_summary(spark, folder), _crime_long(spark, folder), _contact_totals(spark, folder)
-    )
+    income, long = _build_together(spark, folder, income_summary, _crime_long)
+    return joins.enriched_by_year(income, long, _contact_totals(spark, folder))
 
 
 def unmatched_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     """Names that the income-crime join drops, from either side."""
-    return joins.unmatched_municipalities(income_summary(spark, folder), crime_table(spark, folder))
+    income, crime = _build_together(spark, folder, income_summary, crime_table)
+    return joins.unmatched_municipalities(income, crime)
 
 
 def unmatched_contact_postcodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,6 +83,13 @@ def exact_global_median(
     """
     v = F.col(value)
     distinct = df.where(v.isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias(_COUNT))
+    # Common case first: when the distinct values fit the slice, one bounded job
+    # brings them all and no persisted state or histogram pass is needed.
+    head = distinct.limit(max_slice + 1).collect()
+    if len(head) <= max_slice:
+        rows = sorted((r[0], r[1]) for r in head)
+        n = sum(c for _, c in rows)
+        return _pick_ranks(rows, [(n + 1) // 2, n // 2 + 1]) if n else None
     distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = distinct.agg(

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from comarca.functions.parsing import parse_int
 from comarca.functions.text import null_tokens
@@ -26,9 +27,34 @@ INCOME_TEXT_COLUMNS = ("municipios", "distritos", "secciones", "periodo", "total
 _BOM = "\ufeff"
 
 
+def _text(*names: str) -> list[StructField]:
+    return [StructField(n, StringType()) for n in names]
+
+
+# Stored layouts of the raw tables. Reading with a known schema skips the footer
+# inference job and fails fast when a table drifts from it.
+SCHEMAS = {
+    CONTACT: StructType(
+        [
+            StructField("source_file", StringType()),
+            StructField("line_no", LongType()),
+            *_text("session_id", "dni", "cp", "funnel_q"),
+            StructField("answered_at", TimestampNTZType()),
+            StructField("loaded_at", TimestampNTZType()),
+            *_text("notes", "vacia"),
+        ]
+    ),
+    INCOME: StructType(_text(*INCOME_TEXT_COLUMNS)),
+    CRIME: StructType(
+        [StructField("source_file", StringType()), StructField("line_no", LongType()), StructField("raw", BinaryType())]
+    ),
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored in ``folder`` (``<folder>/<name>.parquet``)."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def scan_contact_answers(raw: DataFrame) -> DataFrame:
