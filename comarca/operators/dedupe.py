@@ -27,6 +27,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
-def distinct_lines(df: DataFrame, line_keys: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
-    """One row per export line: copies of a line loaded twice are identical rows."""
-    return df.dropDuplicates(list(line_keys))
+def distinct_lines(
+    df: DataFrame, *columns, line_keys: Sequence[str] = ("source_file", "line_no")
+) -> DataFrame:
+    """One row per export line with the given columns (names or expressions).
+
+    The contact table guarantees that rows equal in (source_file, line_no) are
+    copies, so a distinct over the line keys and any columns derived from the row
+    keeps exactly one row per line. Unlike ``dropDuplicates`` (a sort-based
+    aggregate of ``first`` values), this is a hash aggregate with map-side
+    combining.
+    """
+    return df.select(*line_keys, *columns).distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from comarca.functions.labels import clean_session_id, is_postcode
 from comarca.functions.text import answer_column_name, only_whitespace, utrim
 from comarca.operators.columns import drop_empty_columns
-from comarca.operators.dedupe import keep_first
+from comarca.operators.dedupe import distinct_lines, keep_first
 from comarca.operators.pivot import discover_values, pivot_counts
 
 KEY_COLUMNS = ("dni", "cp", "funnel_q")
@@ -131,12 +131,19 @@ def dedupe_contact_answers(scanned: DataFrame) -> DataFrame:
 
 def session_summary(scanned: DataFrame) -> DataFrame:
     """Per cleaned session: lines, answers, people, postcodes and time span."""
-    lines = scanned.dropDuplicates(["source_file", "line_no"])
-    return lines.groupBy(clean_session_id("session_id").alias("session")).agg(
+    lines = distinct_lines(
+        scanned,
+        clean_session_id("session_id").alias("session"),
+        F.col("funnel_q").isNotNull().alias("answered"),
+        "dni",
+        utrim("cp").alias("CP"),
+        "answered_at",
+    )
+    return lines.groupBy("session").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count("funnel_q").alias("n_answers"),
+        F.count(F.when(F.col("answered"), 1)).alias("n_answers"),
         F.count_distinct("dni").alias("n_dni"),
-        F.count_distinct(utrim("cp")).alias("n_cp"),
+        F.count_distinct("CP").alias("n_cp"),
         F.min("answered_at").alias("first_at"),
         F.max("answered_at").alias("last_at"),
     )
@@ -144,26 +151,32 @@ def session_summary(scanned: DataFrame) -> DataFrame:
 
 def daily_volume(scanned: DataFrame) -> DataFrame:
     """Per calendar day of answer: lines, sessions, respondents and answered lines."""
-    lines = scanned.dropDuplicates(["source_file", "line_no"])
-    return lines.groupBy(F.to_date("answered_at").alias("day")).agg(
+    lines = distinct_lines(
+        scanned,
+        F.to_date("answered_at").alias("day"),
+        clean_session_id("session_id").alias("session"),
+        "dni",
+        F.col("funnel_q").isNotNull().alias("answered"),
+    )
+    return lines.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct(clean_session_id("session_id")).alias("n_sessions"),
+        F.count_distinct("session").alias("n_sessions"),
         F.count_distinct("dni").alias("n_respondents"),
-        F.count("funnel_q").alias("n_answers"),
+        F.count(F.when(F.col("answered"), 1)).alias("n_answers"),
     )
 
 
 def late_answers(scanned: DataFrame, limit_hours: float = 48.0) -> DataFrame:
     """Distinct lines loaded more than ``limit_hours`` after the answer."""
     delay = F.timestamp_diff("MICROSECOND", F.col("answered_at"), F.col("loaded_at")) / 3.6e9
-    late = scanned.select("source_file", "line_no", "answered_at", "loaded_at", delay.alias("delay_hours"))
-    return late.where(F.col("delay_hours") > limit_hours).dropDuplicates(["source_file", "line_no"])
+    late = scanned.where(delay > limit_hours)
+    return distinct_lines(late, "answered_at", "loaded_at", delay.alias("delay_hours"))
 
 
 def repeat_respondents(scanned: DataFrame) -> DataFrame:
     """People (dni) seen with two or more distinct trimmed postcodes."""
     rows = with_postcode(scanned).where(F.col("dni").isNotNull() & F.col("CP").isNotNull())
-    lines = rows.dropDuplicates(["source_file", "line_no"])
+    lines = distinct_lines(rows, "dni", "CP", "answered_at")
     per_person = lines.groupBy("dni").agg(
         F.count_distinct("CP").alias("n_cp"),
         F.count(F.lit(1)).alias("n_lines"),
