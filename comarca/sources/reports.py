@@ -110,9 +110,11 @@ def report_headers(lines: DataFrame, preamble: int = PREAMBLE) -> DataFrame:
     )
     top = F.split(F.coalesce("top_line", F.lit("")), SEPARATOR, -1)
     second = F.split(F.coalesce("second_line", F.lit("")), SEPARATOR, -1)
+    # A top cell that is empty, or that a previous export tool already named
+    # 'Unnamed...', belongs to the category on its left.
     rows = rows.select(
         "source_file",
-        F.transform(top, lambda x: utrim(x)).alias("_top"),
+        F.transform(top, lambda x: F.when(utrim(x).startswith("Unnamed"), F.lit("")).otherwise(utrim(x))).alias("_top"),
         F.transform(second, lambda x: utrim(x)).alias("_second"),
     )
     width = F.greatest(F.size("_top"), F.size("_second"))
@@ -216,10 +218,15 @@ def scan_report(
     return rows.select("source_file", "line_no", F.try_element_at("fields", F.lit(1)).alias("label"), *measures)
 
 
-def crime_table_with_lines(lines: DataFrame, columns: ReportColumns | None = None) -> DataFrame:
+def crime_table_with_lines(
+    lines: DataFrame,
+    columns: ReportColumns | None = None,
+    preamble: int = PREAMBLE,
+    footer: int = FOOTER,
+) -> DataFrame:
     """The crime table keeping ``source_file`` and ``line_no`` for audits."""
-    columns = columns or report_columns(lines)
-    wide = scan_report(lines, columns, include_unnamed=False)
+    columns = columns or report_columns(lines, preamble)
+    wide = scan_report(lines, columns, include_unnamed=False, preamble=preamble, footer=footer)
     return wide.select(
         "source_file",
         "line_no",
@@ -228,9 +235,14 @@ def crime_table_with_lines(lines: DataFrame, columns: ReportColumns | None = Non
     )
 
 
-def crime_table(lines: DataFrame, columns: ReportColumns | None = None) -> DataFrame:
+def crime_table(
+    lines: DataFrame,
+    columns: ReportColumns | None = None,
+    preamble: int = PREAMBLE,
+    footer: int = FOOTER,
+) -> DataFrame:
     """One row per data line: ``Municipio`` (prefix removed) and the named counts.
 
     The unnamed trailing column (a ';' ending every line) is dropped.
     """
-    return crime_table_with_lines(lines, columns).drop("source_file", "line_no")
+    return crime_table_with_lines(lines, columns, preamble, footer).drop("source_file", "line_no")
