@@ -43,6 +43,12 @@ def _income(spark: SparkSession, folder: str) -> DataFrame:
     return tables.scan_income_rows(read_table(spark, folder, INCOME))
 
 
+def _income_of_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Income rows that can be of the summary's years, filtered at the scan."""
+    raw = tables.rows_that_may_be_periods(read_table(spark, folder, INCOME), income_plan.PERIODS)
+    return tables.scan_income_rows(raw)
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CRIME)
 
@@ -90,7 +96,7 @@ def drop_empty_contact_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_income_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Income rows of the years 2019 and 2020, other columns as raw text."""
-    return income_plan.filter_periods(_income(spark, folder))
+    return income_plan.filter_periods(_income_of_periods(spark, folder))
 
 
 def clean_session_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,12 +255,12 @@ def contact_answers_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def income_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Median imputed income per municipality, code and year (2019, 2020)."""
-    return income_plan.income_summary(_income(spark, folder))
+    return income_plan.income_summary(_income_of_periods(spark, folder))
 
 
 def impute_income_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Row-level income with group-median then overall-median imputation."""
-    rows = income_plan.impute_rows(_income(spark, folder))
+    rows = income_plan.impute_rows(_income_of_periods(spark, folder))
     return rows.select("Municipios", "CP", "Periodo", "total", "total_imputed")
 
 
@@ -265,12 +271,12 @@ def median_reported_income(spark: SparkSession, folder: str) -> DataFrame:
 
 def income_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Median reported income per municipality, district and year."""
-    return income_plan.income_by_district(_income(spark, folder))
+    return income_plan.income_by_district(_income_of_periods(spark, folder))
 
 
 def income_imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Reported, group-filled and overall-filled row counts per municipality-year."""
-    return income_plan.imputation_audit(_income(spark, folder))
+    return income_plan.imputation_audit(_income_of_periods(spark, folder))
 
 
 def approx_income_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:

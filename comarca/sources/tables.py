@@ -68,6 +68,20 @@ def scan_contact_answers(raw: DataFrame) -> DataFrame:
     )
 
 
+def rows_that_may_be_periods(raw: DataFrame, periods) -> DataFrame:
+    """Raw income rows whose ``periodo`` text can read as one of ``periods``.
+
+    Any sign-and-digits text equal to a year ends in that year's digits, so this
+    string predicate is a sound pre-filter; unlike the typed comparison it is
+    pushed into the Parquet scan.
+    """
+    cond = None
+    for p in periods:
+        c = F.col("periodo").endswith(str(p))
+        cond = c if cond is None else cond | c
+    return raw.where(cond) if cond is not None else raw
+
+
 def strip_bom(c):
     return F.regexp_replace(c, f"^{_BOM}", "")
 
