@@ -157,12 +157,12 @@ def dedupe_contact_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 def respondents_per_postcode(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct respondents per trimmed postcode."""
-    return contact_plan.respondents_per_postcode(contact_plan.person_answers(_contact(spark, folder)))
+    return contact_plan.respondents_per_postcode(_contact(spark, folder))
 
 
 def answer_respondents_long(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct respondents per postcode and answer, in long form."""
-    return contact_plan.answer_respondents(contact_plan.person_answers(_contact(spark, folder)))
+    return contact_plan.answer_respondents(_contact(spark, folder))
 
 
 def contact_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +206,7 @@ def top_postcodes_by_respondents(spark: SparkSession, folder: str, k: int = 10)
     The k-th largest count is found with a distributed top-k (each partition keeps
     k rows); only postcodes at or above it are ranked, in one small window.
     """
-    summary = contact_plan.respondents_per_postcode(contact_plan.person_answers(_contact(spark, folder)))
+    summary = contact_plan.respondents_per_postcode(_contact(spark, folder))
     top = summary.orderBy(F.col("total_DNIs").desc()).limit(k).agg(F.min("total_DNIs")).first()
     if top is None or top[0] is None:
         return summary.select("CP", "total_DNIs", F.lit(None).cast("int").alias("place")).limit(0)
@@ -233,9 +233,9 @@ def approx_answer_respondents(spark: SparkSession, folder: str, rsd: float = 0.0
 
 def answer_shares_by_postcode(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each postcode's respondents who gave each answer."""
-    people = contact_plan.person_answers(_contact(spark, folder))
-    long = contact_plan.answer_respondents(people)
-    totals = contact_plan.respondents_per_postcode(people)
+    contact = _contact(spark, folder)
+    long = contact_plan.answer_respondents(contact)
+    totals = contact_plan.respondents_per_postcode(contact)
     joined = long.join(totals, "CP")
     share = F.when(F.col("total_DNIs") != 0, F.col("respondents") / F.col("total_DNIs"))
     return joined.select("CP", "answer", "respondents", "total_DNIs", share.cast("double").alias("share"))
@@ -390,7 +390,7 @@ def enriched_municipalities_export(spark: SparkSession, folder: str) -> DataFram
 
 
 def _contact_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return contact_plan.respondents_per_postcode(contact_plan.person_answers(_contact(spark, folder)))
+    return contact_plan.respondents_per_postcode(_contact(spark, folder))
 
 
 def enriched_municipalities_by_year(spark: SparkSession, folder: str) -> DataFrame:

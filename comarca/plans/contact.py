@@ -29,19 +29,15 @@ def with_postcode(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("CP", utrim("cp"))
 
 
-def person_answers(scanned: DataFrame) -> DataFrame:
-    """One row per (CP, dni) among rows with a postcode: ``answers``, the set given.
-
-    This folds the keep-one-row-per-(dni, cp, answer) step into one aggregate.
-    ``collect_set`` combines on the map side, so repeated answers, the postcode
-    holding a tenth of all rows and the shared test id all shrink before the
-    shuffle, which is hashed on (CP, dni) and so spreads a hot postcode. A null
-    dni forms its own row, so postcodes and answers seen only without a person
-    still appear, with zero respondents.
+def _keyed_rows(scanned: DataFrame) -> DataFrame:
+    """(CP, dni, funnel_q) of rows with a postcode, after pruning empty columns.
+
+    The reference drops all-empty columns first; the columns the counts read are
+    kept by name, so that step cannot remove them.
     """
     pruned = drop_empty_columns(scanned.select(*REQUIRED), keep=REQUIRED)
-    rows = pruned.select(utrim("cp").alias("CP"), "dni", "funnel_q").where(F.col("CP").isNotNull())
-    return rows.groupBy("CP", "dni").agg(F.collect_set("funnel_q").alias("answers"))
+    rows = pruned.select(utrim("cp").alias("CP"), "dni", "funnel_q")
+    return rows.where(F.col("CP").isNotNull())
 
 
 def discover_answers(scanned: DataFrame) -> list[str]:
@@ -50,15 +46,21 @@ def discover_answers(scanned: DataFrame) -> list[str]:
     return discover_values(rows, "answer")
 
 
-def respondents_per_postcode(people: DataFrame) -> DataFrame:
-    """``CP``, ``total_DNIs``: distinct non-null dni per postcode (0 when all are null)."""
-    return people.groupBy("CP").agg(F.count("dni").alias("total_DNIs"))
+def respondents_per_postcode(scanned: DataFrame) -> DataFrame:
+    """``CP``, ``total_DNIs``: distinct non-null dni per postcode (0 when all are null).
+
+    Distinct (CP, dni) pairs first (a hash aggregate hashed on both columns, so a
+    hot postcode is spread by person), then a count per postcode.
+    """
+    pairs = _keyed_rows(scanned).select("CP", "dni").distinct()
+    return pairs.groupBy("CP").agg(F.count("dni").alias("total_DNIs"))
 
 
-def answer_respondents(people: DataFrame) -> DataFrame:
+def answer_respondents(scanned: DataFrame) -> DataFrame:
     """``CP``, ``answer``, ``respondents``: distinct non-null dni per postcode and answer."""
-    exploded = people.select("CP", "dni", F.explode("answers").alias("answer"))
-    return exploded.groupBy("CP", "answer").agg(F.count("dni").alias("respondents"))
+    rows = _keyed_rows(scanned).where(F.col("funnel_q").isNotNull())
+    triples = rows.select("CP", F.col("funnel_q").alias("answer"), "dni").distinct()
+    return triples.groupBy("CP", "answer").agg(F.count("dni").alias("respondents"))
 
 
 def contact_summary(scanned: DataFrame, answers: Sequence[str] | None = None) -> DataFrame:
@@ -77,8 +79,7 @@ def contact_summary(scanned: DataFrame, answers: Sequence[str] | None = None) ->
     lowered = [n.lower() for n in names]
     if len(set(lowered)) != len(lowered):
         raise ValueError(f"answers give clashing column names: {names}")
-    pruned = drop_empty_columns(scanned.select(*REQUIRED), keep=REQUIRED)
-    rows = pruned.select(utrim("cp").alias("CP"), "dni", "funnel_q").where(F.col("CP").isNotNull())
+    rows = _keyed_rows(scanned)
     answer = F.col("funnel_q")
     flags = rows.groupBy("CP", "dni").agg(
         F.max(answer.isNotNull()).alias("_answered"),
