@@ -1,6 +1,6 @@
 """comarca: Spark jobs that clean and combine a region's municipal data exports.
 
-Three raw inputs are read as they arrive: contact-center survey answers, an income
+Three raw inputs are read as they arrive: contact-center funnel answers, an income
 export by area and year, and quarterly crime reports by municipality. The package
 cleans them with Spark built-in expressions, aggregates them exactly (distinct
 counts, interpolated medians) and joins them into one table per municipality and

@@ -71,7 +71,7 @@ def drop_accents(text: str) -> str:
 
 
 def answer_column_name(answer: str) -> str:
-    """Column name for a survey answer: accents dropped, spaces turned into '_'."""
+    """Column name for a funnel answer: accents dropped, spaces turned into '_'."""
     return drop_accents(answer).replace(" ", "_")
 
 

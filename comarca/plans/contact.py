@@ -32,7 +32,7 @@ def with_postcode(scanned: DataFrame) -> DataFrame:
 def _keyed_rows(scanned: DataFrame) -> DataFrame:
     """(CP, dni, funnel_q) of rows with a postcode, after pruning empty columns.
 
-    The reference drops all-empty columns first; the columns the counts read are
+    All-empty export columns are pruned first; the columns the counts read are
     kept by name, so that step cannot remove them.
     """
     pruned = drop_empty_columns(scanned.select(*REQUIRED), keep=REQUIRED)

@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result plain SQL can state exactly.
+"""Expected results, stated as SQL, for queries that plain SQL can describe exactly.
 
 Each ``<query>.sql`` file beside this module is DuckDB SQL over the raw tables,
 registered as views under their table names. Tests run it next to the Spark job
@@ -12,6 +12,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name to SQL text, for every ``.sql`` file beside this module."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_HERE.glob("*.sql"))}

@@ -26,7 +26,7 @@ def validate_reports(lines: DataFrame, preamble: int = PREAMBLE, footer: int = F
     )
     headers = report_headers(lines, preamble).select("source_file", "names")
     first = headers.orderBy("source_file").select("names").limit(1).collect()
-    reference = F.array(*[F.lit(n) for n in first[0]["names"]]) if first else F.array()
+    first_names = F.array(*[F.lit(n) for n in first[0]["names"]]) if first else F.array()
     body = decoded.join(per_file.select("source_file", "_last", "_width"), "source_file").where(
         (F.col("line_no") > header_end)
         & (F.col("line_no") <= F.col("_last") - footer)
@@ -45,7 +45,7 @@ def validate_reports(lines: DataFrame, preamble: int = PREAMBLE, footer: int = F
         "source_file",
         F.col("n_lines").cast("bigint"),
         F.coalesce("n_data_lines", F.lit(0)).cast("bigint").alias("n_data_lines"),
-        F.coalesce(F.col("names") == reference, F.lit(False)).alias("header_ok"),
+        F.coalesce(F.col("names") == first_names, F.lit(False)).alias("header_ok"),
         F.coalesce("bad_field_lines", F.lit(0)).cast("bigint").alias("bad_field_lines"),
         F.coalesce("bad_counts", F.lit(0)).cast("bigint").alias("bad_counts"),
     )

@@ -1,4 +1,4 @@
-"""Each job with a reference SQL file gives the same rows as DuckDB on the same tables."""
+"""Each job with an expected-result SQL file gives the same rows as DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -7,15 +7,15 @@ import os
 import pytest
 
 from comarca import jobs
-from comarca.plans.sql import reference_sql
+from comarca.plans.sql import expected_sql
 from tests.compare import rows_of_duckdb, rows_of_spark
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, data_root, name, folder_name):
+def test_job_matches_expected_sql(spark, data_root, name, folder_name):
     folder = os.path.join(data_root, folder_name)
     result = getattr(jobs, name)(spark, folder)
     names, expected = rows_of_duckdb(folder, SQL[name])
