@@ -28,21 +28,34 @@ def _middle_ranks(total: Column) -> tuple[Column, Column]:
     return low, high
 
 
+def _value_counts(df: DataFrame, keys: Sequence[str], value: str, weight: str | None) -> DataFrame:
+    """(keys, value, count): rows per distinct value, or the sum of ``weight``."""
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    return df.groupBy(*keys, value).agg(n.cast("bigint").alias(_COUNT))
+
+
 def exact_median(
-    df: DataFrame, value: str, keys: Sequence[str], alias: str = "median", with_counts: bool = False
+    df: DataFrame,
+    value: str,
+    keys: Sequence[str],
+    alias: str = "median",
+    with_counts: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per distinct ``keys`` of ``df``: the exact median of non-null ``value``.
 
     Nulls are skipped; a group with no value gets null. An even count averages the
     two middle values. Rows with null keys form their own group (filter them first
     when they should not count). ``with_counts`` adds ``n_rows`` (rows of the group)
-    and ``n_values`` (non-null values) from the same pass.
+    and ``n_values`` (non-null values) from the same pass. ``weight`` names an
+    integer column giving how many rows each input row stands for, so a table
+    already reduced to (keys, value, count) can be passed as it is.
     """
     keys = list(keys)
     if not keys:
         raise ValueError("exact_median needs grouping keys; use exact_global_median")
     v = F.col(value)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(_COUNT))
+    counts = _value_counts(df, keys, value, weight)
     present = F.when(v.isNotNull(), F.col(_COUNT)).otherwise(F.lit(0))
     group = Window.partitionBy(*keys)
     running = group.orderBy(v.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -71,7 +84,7 @@ def exact_median(
 
 
 def exact_global_median(
-    df: DataFrame, value: str, max_slice: int = 100_000, buckets: int = 1024
+    df: DataFrame, value: str, max_slice: int = 100_000, buckets: int = 1024, weight: str | None = None
 ) -> float | None:
     """Exact median of all non-null ``value`` in ``df`` as a Python float (None if none).
 
@@ -80,9 +93,10 @@ def exact_global_median(
     histogram of ``buckets`` bins (a bounded result) locates the bin holding the
     middle ranks and the range shrinks to it. The final slice of at most
     ``max_slice`` distinct values is collected and the ranks are read off it.
+    ``weight`` works as in ``exact_median``.
     """
     v = F.col(value)
-    distinct = df.where(v.isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias(_COUNT))
+    distinct = _value_counts(df.where(v.isNotNull()), [], value, weight)
     # Common case first: when the distinct values fit the slice, one bounded job
     # brings them all and no persisted state or histogram pass is needed.
     head = distinct.limit(max_slice + 1).collect()

@@ -82,9 +82,25 @@ def impute_rows(scanned: DataFrame, periods: Sequence[int] = PERIODS) -> DataFra
 
 
 def income_summary(scanned: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
-    """Median imputed income per (Municipios, CP, Periodo), both keys not null."""
-    rows = impute_rows(scanned, periods).where(F.col("Municipios").isNotNull() & F.col("CP").isNotNull())
-    return exact_median(rows, "total_imputed", ["Municipios", "CP", "Periodo"], alias="total_imputed")
+    """Median imputed income per (Municipios, CP, Periodo), both keys not null.
+
+    The rows are reduced once to (Municipios, CP, Periodo, total, n): how many rows
+    carry each value, null totals included. The group medians, the overall median
+    of the step-1 values and the final medians are all computed on that reduced
+    table with row counts as weights, so the raw rows are read and shuffled once.
+    The result equals taking the medians over ``impute_rows``.
+    """
+    rows = parsed_rows(filter_periods(scanned, periods)).where(F.col("Municipios").isNotNull())
+    reduced = rows.groupBy("Municipios", "CP", "Periodo", "total").agg(F.count(F.lit(1)).alias("n"))
+    group_median = exact_median(reduced, "total", ["Municipios", "Periodo"], alias="_group_median", weight="n")
+    step1 = reduced.join(group_median, ["Municipios", "Periodo"], "left").withColumn(
+        "_step1", F.coalesce("total", "_group_median")
+    )
+    overall = exact_global_median(step1, "_step1", weight="n")
+    filled = step1.withColumn("total_imputed", F.coalesce("_step1", F.lit(overall).cast("double")))
+    keys = ["Municipios", "CP", "Periodo"]
+    named = filled.where(F.col("CP").isNotNull())
+    return exact_median(named, "total_imputed", keys, alias="total_imputed", weight="n")
 
 
 def median_reported_income(scanned: DataFrame) -> DataFrame:
