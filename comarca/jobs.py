@@ -258,6 +258,11 @@ def income_summary(spark: SparkSession, folder: str) -> DataFrame:
     return income_plan.income_summary(_income_of_periods(spark, folder))
 
 
+def income_change_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of the imputed median income per municipality between 2019 and 2020."""
+    return income_plan.income_change(income_summary(spark, folder))
+
+
 def impute_income_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Row-level income with group-median then overall-median imputation."""
     rows = income_plan.impute_rows(_income_of_periods(spark, folder))

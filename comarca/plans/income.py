@@ -150,3 +150,19 @@ def income_quarantine(scanned_text: DataFrame) -> DataFrame:
     )
     flagged = scanned_text.withColumn("reason", F.explode(F.filter(reasons, lambda r: r.isNotNull())))
     return flagged.select("municipios", "distritos", "secciones", "periodo", "total", "reason")
+
+
+def income_change(summary: DataFrame, first_year: int = 2019, second_year: int = 2020) -> DataFrame:
+    """Per (Municipios, CP): imputed median income of two years, its change and percentage.
+
+    ``summary`` is the income summary (one row per municipality, code and year);
+    a year without a row gives null, and the percentage is null when the first
+    year's income is null or 0.
+    """
+    def year(y: int):
+        return F.max(F.when(F.col("Periodo") == y, F.col("total_imputed")))
+
+    per = summary.groupBy("Municipios", "CP").agg(year(first_year).alias("income_2019"), year(second_year).alias("income_2020"))
+    change = F.col("income_2020") - F.col("income_2019")
+    pct = F.when(F.col("income_2019") != 0, 100.0 * change / F.col("income_2019"))
+    return per.select("Municipios", "CP", "income_2019", "income_2020", change.alias("change"), pct.alias("pct_change"))
