@@ -63,6 +63,21 @@ def answer_respondents(scanned: DataFrame) -> DataFrame:
     return triples.groupBy("CP", "answer").agg(F.count("dni").alias("respondents"))
 
 
+def answer_levels(rows: DataFrame) -> DataFrame:
+    """Each (CP, funnel_q, dni) row as a total row (answer null) plus an answer row.
+
+    The answer row is left out when the answer is null, so counts per (CP, answer)
+    give the postcode total at answer null and one count per given answer.
+    """
+    levels = F.array(
+        F.struct(F.lit(True).alias("total"), F.lit(None).cast("string").alias("answer")),
+        F.struct(F.lit(False).alias("total"), F.col("funnel_q").alias("answer")),
+    )
+    kept = F.filter(levels, lambda s: s["total"] | s["answer"].isNotNull())
+    exploded = rows.select("CP", F.explode(kept).alias("level"), "dni")
+    return exploded.select("CP", F.col("level.answer").alias("answer"), "dni")
+
+
 def contact_summary(scanned: DataFrame, answers: Sequence[str] | None = None) -> DataFrame:
     """One row per postcode: ``total_DNIs`` and one distinct-respondent column per answer.
 
@@ -70,9 +85,13 @@ def contact_summary(scanned: DataFrame, answers: Sequence[str] | None = None) ->
     order of the answers. A postcode with rows of other answers only gets 0; one
     with no answered row at all gets null in every answer column.
 
-    Two code-generated aggregates: per (CP, dni) one flag per answer (max of a
-    boolean, combined on the map side so repeats and hot keys shrink before the
-    shuffle), then per CP a count of persons and of persons per flag.
+    Answer names come from ``answers`` or from a distinct over the two narrow
+    columns involved. Then two code-generated aggregates: per (CP, dni) one flag
+    per answer (max of a boolean, combined on the map side so repeats and hot keys
+    shrink before the shuffle), then per CP a count of persons and of persons per
+    flag. Measured against one pass that explodes rows into (CP, answer, dni)
+    levels and pivots a checkpointed count table, this is faster: the explode
+    doubles the shuffled rows, while the name discovery reads two short columns.
     """
     values = sorted(answers) if answers is not None else discover_answers(scanned)
     names = [answer_column_name(v) for v in values]

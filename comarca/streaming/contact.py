@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from comarca.functions.text import utrim
-from comarca.plans.contact import contact_quarantine_reasons, summary_from_counts
+from comarca.plans.contact import answer_levels, contact_quarantine_reasons, summary_from_counts
 from comarca.sources.tables import scan_contact_answers
 from comarca.streaming.sinks import CommittedLog
 
@@ -76,14 +76,7 @@ def _paths(state: str, name: str) -> tuple[str, str]:
 def summary_counts_stream(stream: DataFrame) -> DataFrame:
     """Running distinct-respondent counts per (CP, answer); answer null is the total."""
     rows = stream.select(utrim("cp").alias("CP"), "funnel_q", "dni").where(F.col("CP").isNotNull())
-    levels = F.array(
-        F.struct(F.lit(True).alias("total"), F.lit(None).cast("string").alias("answer")),
-        F.struct(F.lit(False).alias("total"), F.col("funnel_q").alias("answer")),
-    )
-    kept = F.filter(levels, lambda s: s["total"] | s["answer"].isNotNull())
-    exploded = rows.select("CP", F.explode(kept).alias("level"), "dni")
-    triples = exploded.select("CP", F.col("level.answer").alias("answer"), "dni")
-    distinct = triples.dropDuplicates(["CP", "answer", "dni"])
+    distinct = answer_levels(rows).dropDuplicates(["CP", "answer", "dni"])
     return distinct.groupBy("CP", "answer").agg(F.count("dni").alias("respondents"))
 
 
