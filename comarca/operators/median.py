@@ -83,6 +83,32 @@ def exact_median(
     return picked.select(*keys, median, *counts)
 
 
+def with_group_median(
+    df: DataFrame, value: str, keys: Sequence[str], alias: str, weight: str | None = None
+) -> DataFrame:
+    """``df`` with a column ``alias``: the exact median of ``value`` over each ``keys`` group.
+
+    Meant for a table already reduced to one row per (keys, ..., value) with a
+    ``weight`` count: the ranks and the picked middle values are window functions
+    over one partitioning of the groups, so the median reaches every row of its
+    group without a join back and without a second scan of the input.
+    """
+    v = F.col(value)
+    n = F.col(weight) if weight else F.lit(1)
+    present = F.when(v.isNotNull(), n).otherwise(F.lit(0))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy(v.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = df.withColumn("_hi", F.sum(present).over(running)).withColumn("_total", F.sum(present).over(group))
+    ranked = ranked.withColumn("_lo", F.col("_hi") - present + 1)
+    low, high = _middle_ranks(F.col("_total"))
+
+    def at_rank(k: Column) -> Column:
+        return F.max(F.when(v.isNotNull() & (F.col("_lo") <= k) & (k <= F.col("_hi")), v)).over(group)
+
+    median = ((at_rank(low) + at_rank(high)) / 2).cast("double")
+    return ranked.withColumn(alias, median).drop("_hi", "_lo", "_total")
+
+
 def exact_global_median(
     df: DataFrame, value: str, max_slice: int = 100_000, buckets: int = 1024, weight: str | None = None
 ) -> float | None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from comarca.functions.labels import district_code, municipal_code, municipal_name, section_code
 from comarca.functions.parsing import is_unparsable_total, parse_decimal, parse_int
-from comarca.operators.median import exact_global_median, exact_median
+from comarca.operators.median import exact_global_median, exact_median, with_group_median
 
 PERIODS = (2019, 2020)
 
@@ -85,17 +85,16 @@ def income_summary(scanned: DataFrame, periods: Sequence[int] = PERIODS) -> Data
     """Median imputed income per (Municipios, CP, Periodo), both keys not null.
 
     The rows are reduced once to (Municipios, CP, Periodo, total, n): how many rows
-    carry each value, null totals included. The group medians, the overall median
-    of the step-1 values and the final medians are all computed on that reduced
-    table with row counts as weights, so the raw rows are read and shuffled once.
+    carry each value, null totals included. The group medians (window columns, no
+    join back), the overall median of the step-1 values and the final medians are
+    all computed on that reduced table with row counts as weights, so the plan
+    reads and shuffles the raw rows once.
     The result equals taking the medians over ``impute_rows``.
     """
     rows = parsed_rows(filter_periods(scanned, periods)).where(F.col("Municipios").isNotNull())
     reduced = rows.groupBy("Municipios", "CP", "Periodo", "total").agg(F.count(F.lit(1)).alias("n"))
-    group_median = exact_median(reduced, "total", ["Municipios", "Periodo"], alias="_group_median", weight="n")
-    step1 = reduced.join(group_median, ["Municipios", "Periodo"], "left").withColumn(
-        "_step1", F.coalesce("total", "_group_median")
-    )
+    step1 = with_group_median(reduced, "total", ["Municipios", "Periodo"], "_group_median", weight="n")
+    step1 = step1.withColumn("_step1", F.coalesce("total", "_group_median"))
     overall = exact_global_median(step1, "_step1", weight="n")
     filled = step1.withColumn("total_imputed", F.coalesce("_step1", F.lit(overall).cast("double")))
     keys = ["Municipios", "CP", "Periodo"]

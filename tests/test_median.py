@@ -7,7 +7,7 @@ import statistics
 
 import pytest
 
-from comarca.operators.median import exact_global_median, exact_median
+from comarca.operators.median import exact_global_median, exact_median, with_group_median
 
 
 def brute_median(values):
@@ -62,3 +62,16 @@ def test_median_is_independent_of_partitioning(spark):
     one = sorted(tuple(r) for r in exact_median(df.coalesce(1), "v", ["k"]).collect())
     many = sorted(tuple(r) for r in exact_median(df.repartition(17), "v", ["k"]).collect())
     assert one == many
+
+
+def test_window_median_matches_grouped_median(spark):
+    rng = random.Random(7)
+    rows = [(f"g{rng.randint(0, 6)}", rng.choice([None, float(rng.randint(0, 9))]), rng.randint(1, 4)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "k string, v double, n int")
+    windowed = {(r["k"], r["v"], r["n"]): r["m"] for r in with_group_median(df, "v", ["k"], "m", weight="n").collect()}
+    expected = {}
+    for k, v, n in rows:
+        expected.setdefault(k, []).extend([v] * n)
+    for (k, _, _), m in windowed.items():
+        want = brute_median(expected[k])
+        assert (m is None and want is None) or m == pytest.approx(want)
