@@ -40,6 +40,7 @@ nota 3
 nota 4
 Fuente: prueba"""
 
+# Contact lines made up for the test; ids and tokens are placeholders.
 CONTACT = [
     ("b'QUJD=='", "A1", "28005", "Piso"),
     ("b'QUJD=='", "A1", "28005", "Piso"),

@@ -14,8 +14,9 @@ from comarca.streaming import contact as streams
 
 T0 = dt.datetime(2020, 3, 1, 9, 0, 0)
 
-# Invented export lines: repeated lines, a shared id, blank and malformed postcodes,
-# a line loaded weeks late and one loaded beyond the sixty-day limit.
+# Export lines made up for the test (session tokens and person ids are not real):
+# repeated lines, a shared id, blank and malformed postcodes, a line loaded weeks
+# late and one loaded beyond the sixty-day limit.
 LINES = [
     ("f1.csv", 2, "b'QUJD=='", "00000001R", "28005", "Piso", 0, 1),
     ("f1.csv", 3, "b'QUJD=='", "00000001R", "28005", "Alarma", 0, 2),
