@@ -9,6 +9,13 @@ over each group's distinct values, which Spark sorts and spills like any window.
 The global median (no keys) never uses an unpartitioned window: it narrows the
 value range with bucket histograms until the candidate slice is small, and only
 then brings that bounded slice of distinct values to the driver.
+
+``exact_median`` ranks a group's distinct values in one window task. When a single
+group may hold more distinct values than one task should sort,
+``exact_median_split`` ranks inside narrow value buckets instead; it gives the same
+result at the cost of three more shuffles. The income jobs use ``exact_median``:
+their groups are municipality-years, whose distinct values are bounded by the
+number of census sections, not by the number of rows.
 """
 
 from __future__ import annotations
@@ -188,3 +195,92 @@ def _pick_ranks(rows, ranks):
                 break
             seen += cnt
     return (vals[0] + vals[1]) / 2
+
+
+# Value buckets per factor of ten for the split median: values within about 0.23%
+# of each other share a bucket, so a bucket holds a narrow band of distinct values
+# however many rows its group has.
+BUCKETS_PER_DECADE = 1000
+_DECADE_OFFSET = 330 * BUCKETS_PER_DECADE
+_TOP_BUCKET = 700 * BUCKETS_PER_DECADE
+
+
+def value_bucket(v: Column) -> Column:
+    """A bucket number that never decreases as the value grows (null for null).
+
+    Built on log10, which the JVM computes semi-monotonically, scaled and floored:
+    zero is bucket 0, positive values count up from 1 and negative values mirror
+    them below 0; infinities take the outermost buckets.
+    """
+    mag = F.floor(F.log10(F.abs(v)) * BUCKETS_PER_DECADE) + _DECADE_OFFSET + 1
+    return (
+        F.when(v.isNull(), F.lit(None))
+        .when(v == 0, F.lit(0))
+        .when(v == float("inf"), F.lit(_TOP_BUCKET))
+        .when(v == float("-inf"), F.lit(-_TOP_BUCKET))
+        .when(v > 0, mag)
+        .otherwise(-mag)
+        .cast("long")
+    )
+
+
+def exact_median_split(
+    df: DataFrame,
+    value: str,
+    keys: Sequence[str],
+    alias: str = "median",
+    with_counts: bool = False,
+    weight: str | None = None,
+) -> DataFrame:
+    """``exact_median`` for groups too large for one task: rank inside value buckets.
+
+    Values are reduced to (keys, value, count) and counted per (keys, bucket); a
+    running sum over each group's buckets (a bounded number of rows) finds the one
+    or two buckets holding the middle ranks; only those buckets' values are ranked
+    exactly. Every shuffle is keyed on (keys, value) or (keys, bucket), so a group
+    holding a third of all rows is spread by value. Null keys form groups, as in
+    ``exact_median``.
+    """
+    keys = list(keys)
+    v = F.col(value)
+    counts = _value_counts(df, keys, value, weight).withColumn("_b", value_bucket(v))
+    present = F.when(v.isNotNull(), F.col(_COUNT)).otherwise(F.lit(0))
+    hist = counts.groupBy(*keys, "_b").agg(F.sum(present).alias("_bn"), F.sum(_COUNT).alias("_rows"))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy(F.col("_b").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.select(
+        *keys,
+        "_b",
+        "_bn",
+        F.sum("_bn").over(running).alias("_hi"),
+        F.sum("_bn").over(group).alias("_total"),
+        F.sum("_rows").over(group).alias("_n_rows"),
+    )
+    low, high = _middle_ranks(F.col("_total"))
+    lo = F.col("_hi") - F.col("_bn") + 1
+    holds = F.col("_b").isNotNull() & (((lo <= low) & (low <= F.col("_hi"))) | ((lo <= high) & (high <= F.col("_hi"))))
+    target = hist.where(holds).select(
+        *[F.col(k).alias(f"_t_{k}") for k in keys],
+        F.col("_b").alias("_t_b"),
+        (F.col("_hi") - F.col("_bn")).alias("_offset"),
+        F.col("_total").alias("_t_total"),
+    )
+    cond = [counts[k].eqNullSafe(target[f"_t_{k}"]) for k in keys] + [counts["_b"] == target["_t_b"]]
+    cand = counts.join(target, cond).select(*keys, "_b", value, _COUNT, "_offset", "_t_total")
+    inner = Window.partitionBy(*keys, "_b").orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cand = cand.withColumn("_hi2", F.col("_offset") + F.sum(_COUNT).over(inner))
+    lo2 = F.col("_hi2") - F.col(_COUNT) + 1
+    low2, high2 = _middle_ranks(F.col("_t_total"))
+    picked = cand.groupBy(*keys).agg(
+        F.max(F.when((lo2 <= low2) & (low2 <= F.col("_hi2")), v)).alias("_m1"),
+        F.max(F.when((lo2 <= high2) & (high2 <= F.col("_hi2")), v)).alias("_m2"),
+    )
+    groups = hist.groupBy(*keys).agg(F.max("_n_rows").alias("n_rows"), F.max("_total").alias("n_values"))
+    joined = groups.join(
+        picked.select(*[F.col(k).alias(f"_p_{k}") for k in keys], "_m1", "_m2"),
+        [groups[k].eqNullSafe(F.col(f"_p_{k}")) for k in keys],
+        "left",
+    )
+    median = ((F.col("_m1") + F.col("_m2")) / 2).cast("double").alias(alias)
+    extra = [F.col("n_rows").cast("bigint"), F.col("n_values").cast("bigint")] if with_counts else []
+    return joined.select(*keys, median, *extra)
