@@ -81,24 +81,33 @@ def impute_rows(scanned: DataFrame, periods: Sequence[int] = PERIODS) -> DataFra
     )
 
 
-def income_summary(scanned: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
-    """Median imputed income per (Municipios, CP, Periodo), both keys not null.
-
-    The rows are reduced once to (Municipios, CP, Periodo, total, n): how many rows
-    carry each value, null totals included. The group medians (window columns, no
-    join back), the overall median of the step-1 values and the final medians are
-    all computed on that reduced table with row counts as weights, so the plan
-    reads and shuffles the raw rows once.
-    The result equals taking the medians over ``impute_rows``.
+def reduced_imputation(scanned: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
+    """The two-stage imputation on rows reduced to (Municipios, CP, Periodo, total, n).
+
+    ``n`` counts the rows carrying each value (null totals included), so the group
+    medians (window columns over the reduced rows, no join back), the overall
+    median of the step-1 values and every later median can use it as a weight and
+    the raw rows are read and shuffled once. Adds ``_group_median``, ``_step1`` and
+    ``total_imputed``; rows without a name are left out (they never get a value).
     """
     rows = parsed_rows(filter_periods(scanned, periods)).where(F.col("Municipios").isNotNull())
     reduced = rows.groupBy("Municipios", "CP", "Periodo", "total").agg(F.count(F.lit(1)).alias("n"))
     step1 = with_group_median(reduced, "total", ["Municipios", "Periodo"], "_group_median", weight="n")
     step1 = step1.withColumn("_step1", F.coalesce("total", "_group_median"))
     overall = exact_global_median(step1, "_step1", weight="n")
-    filled = step1.withColumn("total_imputed", F.coalesce("_step1", F.lit(overall).cast("double")))
+    return step1.withColumn("total_imputed", F.coalesce("_step1", F.lit(overall).cast("double")))
+
+
+def income_summary(scanned: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
+    """Median imputed income per (Municipios, CP, Periodo), both keys not null.
+
+    Computed on the reduced rows of ``reduced_imputation`` with row counts as
+    weights: one scan, and the (Municipios, Periodo) partitioning of the group
+    medians also serves the final per-(Municipios, CP, Periodo) medians. The result
+    equals taking the medians over ``impute_rows``.
+    """
     keys = ["Municipios", "CP", "Periodo"]
-    named = filled.where(F.col("CP").isNotNull())
+    named = reduced_imputation(scanned, periods).where(F.col("CP").isNotNull())
     return exact_median(named, "total_imputed", keys, alias="total_imputed", weight="n")
 
 
@@ -123,17 +132,29 @@ def income_by_district(scanned: DataFrame, periods: Sequence[int] = PERIODS) ->
 
 
 def imputation_audit(scanned: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
-    """Per (Municipios, CP, Periodo): how many rows were reported, group- or global-filled."""
-    rows = impute_rows(scanned, periods).where(F.col("Municipios").isNotNull() & F.col("CP").isNotNull())
+    """Per (Municipios, CP, Periodo): how many rows were reported, group- or global-filled.
+
+    Counted from the reduced rows of ``reduced_imputation`` (each weighted by its
+    row count), with the group's median income as ``income_summary`` gives it.
+    """
+    reduced = reduced_imputation(scanned, periods).where(F.col("CP").isNotNull())
     keys = ["Municipios", "CP", "Periodo"]
-    counts = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("fill") == "reported", 1)).alias("n_reported"),
-        F.count(F.when(F.col("fill") == "group", 1)).alias("n_group_filled"),
-        F.count(F.when(F.col("fill") == "global", 1)).alias("n_global_filled"),
+    n = F.col("n")
+    reported = F.col("total").isNotNull()
+    group_filled = ~reported & F.col("_group_median").isNotNull()
+    global_filled = ~reported & F.col("_group_median").isNull() & F.col("total_imputed").isNotNull()
+    audited = reduced.withColumn("_reported", F.when(reported, n).otherwise(0)).withColumn(
+        "_group", F.when(group_filled, n).otherwise(0)
+    ).withColumn("_global", F.when(global_filled, n).otherwise(0))
+    medians = exact_median(audited, "total_imputed", keys, alias="total_imputed", weight="n", with_counts=True)
+    counts = audited.groupBy(*keys).agg(
+        F.sum("_reported").cast("bigint").alias("n_reported"),
+        F.sum("_group").cast("bigint").alias("n_group_filled"),
+        F.sum("_global").cast("bigint").alias("n_global_filled"),
+    )
+    return medians.join(counts, keys).select(
+        *keys, "n_rows", "n_reported", "n_group_filled", "n_global_filled", "total_imputed"
     )
-    medians = exact_median(rows, "total_imputed", keys, alias="total_imputed")
-    return counts.join(medians, keys)
 
 
 def income_quarantine(scanned_text: DataFrame) -> DataFrame:
