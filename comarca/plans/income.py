@@ -51,32 +51,30 @@ def impute_rows(scanned: DataFrame, periods: Sequence[int] = PERIODS) -> DataFra
     Step 1 fills a null total with the exact median of its (Municipios, Periodo)
     group; rows without a name stay null. Step 2 fills the remaining nulls of
     named rows with the median of all step-1 values, both years pooled. Also
-    returns ``fill`` ('reported', 'group', 'global' or null) for audits.
+    returns ``fill`` ('reported', 'group', 'global' or null) for audits. The
+    medians come from ``reduced_imputation``; only the small per-(Municipios,
+    Periodo) table of group medians is joined back to the rows.
     """
     rows = parsed_rows(filter_periods(scanned, periods))
-    named = rows.where(F.col("Municipios").isNotNull())
-    group_median = exact_median(named, "total", ["Municipios", "Periodo"], alias="_group_median")
-    step1 = rows.join(group_median, ["Municipios", "Periodo"], "left").withColumn(
-        "_step1",
-        F.when(F.col("Municipios").isNotNull(), F.coalesce("total", "_group_median")),
-    )
-    overall = exact_global_median(step1, "_step1")
-    overall_col = F.lit(overall).cast("double")
-    filled = F.when(F.col("Municipios").isNotNull(), F.coalesce("_step1", overall_col))
+    reduced = reduced_imputation(scanned, periods)
+    medians = reduced.select("Municipios", "Periodo", "_group_median", "_overall").distinct()
+    joined = rows.join(medians, ["Municipios", "Periodo"], "left")
+    named = F.col("Municipios").isNotNull()
+    filled = F.when(named, F.coalesce("total", "_group_median", "_overall"))
     fill = (
-        F.when(F.col("Municipios").isNull(), F.lit(None))
+        F.when(~named, F.lit(None))
         .when(F.col("total").isNotNull(), F.lit("reported"))
         .when(F.col("_group_median").isNotNull(), F.lit("group"))
-        .when(overall_col.isNotNull(), F.lit("global"))
+        .when(F.col("_overall").isNotNull(), F.lit("global"))
     )
-    return step1.select(
+    return joined.select(
         "Municipios",
         "CP",
         "Periodo",
         "district",
         "section",
         "total",
-        filled.alias("total_imputed"),
+        filled.cast("double").alias("total_imputed"),
         fill.alias("fill"),
     )
 
@@ -95,7 +93,9 @@ def reduced_imputation(scanned: DataFrame, periods: Sequence[int] = PERIODS) ->
     step1 = with_group_median(reduced, "total", ["Municipios", "Periodo"], "_group_median", weight="n")
     step1 = step1.withColumn("_step1", F.coalesce("total", "_group_median"))
     overall = exact_global_median(step1, "_step1", weight="n")
-    return step1.withColumn("total_imputed", F.coalesce("_step1", F.lit(overall).cast("double")))
+    return step1.withColumn("total_imputed", F.coalesce("_step1", F.lit(overall).cast("double"))).withColumn(
+        "_overall", F.lit(overall).cast("double")
+    )
 
 
 def income_summary(scanned: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
