@@ -185,6 +185,11 @@ def session_answer_summary(spark: SparkSession, folder: str) -> DataFrame:
     return contact_plan.session_summary(_contact(spark, folder))
 
 
+def answer_funnel_by_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cleaned session: first and last answer, and how many answers were given."""
+    return contact_plan.answer_funnel(_contact(spark, folder))
+
+
 def repeat_respondents(spark: SparkSession, folder: str) -> DataFrame:
     """People who answered from more than one postcode."""
     return contact_plan.repeat_respondents(_contact(spark, folder))

@@ -169,6 +169,37 @@ def session_summary(scanned: DataFrame) -> DataFrame:
     )
 
 
+def answer_funnel(scanned: DataFrame) -> DataFrame:
+    """Per cleaned session: first and last answer given, and how many answers.
+
+    Answers are the lines with a non-null ``funnel_q``, one per export line; order
+    is (answered_at, source_file, line_no). ``first_answer`` and ``last_answer``
+    are minimum and maximum structs led by that order (aggregates with map-side
+    combining, so a long session is not gathered in one task before reduction);
+    ``n_distinct_answers`` counts distinct answer texts.
+    """
+    lines = distinct_lines(
+        scanned.where(F.col("funnel_q").isNotNull()),
+        clean_session_id("session_id").alias("session"),
+        "answered_at",
+        "funnel_q",
+    )
+    ordered = F.struct("answered_at", "source_file", "line_no", "funnel_q")
+    per = lines.groupBy("session").agg(
+        F.min(ordered).alias("_first"),
+        F.max(ordered).alias("_last"),
+        F.count(F.lit(1)).alias("n_answers"),
+        F.count_distinct("funnel_q").alias("n_distinct_answers"),
+    )
+    return per.select(
+        "session",
+        F.col("_first.funnel_q").alias("first_answer"),
+        F.col("_last.funnel_q").alias("last_answer"),
+        "n_answers",
+        "n_distinct_answers",
+    )
+
+
 def daily_volume(scanned: DataFrame) -> DataFrame:
     """Per calendar day of answer: lines, sessions, respondents and answered lines."""
     lines = distinct_lines(
