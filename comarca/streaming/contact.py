@@ -47,15 +47,16 @@ CONTACT_SCHEMA = StructType(
 )
 
 
-def read_contact_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Arriving contact files as a token-cleaned stream, oldest files first."""
-    raw = (
-        spark.readStream.schema(CONTACT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(source)
-    )
-    return scan_contact_answers(raw)
+def read_contact_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Arriving contact files as a token-cleaned stream, oldest files first.
+
+    ``files_per_batch`` caps a micro-batch; by default each trigger takes every new
+    file. Results do not depend on the order of lines inside a batch.
+    """
+    reader = spark.readStream.schema(CONTACT_SCHEMA).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return scan_contact_answers(reader.parquet(source))
 
 
 def run_available(writer, checkpoint: str) -> None:
