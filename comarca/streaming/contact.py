@@ -129,14 +129,14 @@ def hourly_answers_stream(spark: SparkSession, source: str, state: str, max_dela
     """
     checkpoint, table = _paths(state, "hourly_answers")
     stream = read_contact_stream(spark, source)
-    delay = F.timestamp_diff("SECOND", F.col("answered_at"), F.col("loaded_at"))
+    delay = F.timestamp_diff("MICROSECOND", F.col("answered_at"), F.col("loaded_at"))
     rows = stream.select(
         "source_file",
         "line_no",
         utrim("cp").alias("CP"),
         F.col("answered_at").cast("timestamp").alias("event_time"),
         delay.alias("_delay"),
-    ).where(F.col("CP").isNotNull() & (F.col("_delay") <= max_delay_days * 86400))
+    ).where(F.col("CP").isNotNull() & (F.col("_delay") <= max_delay_days * 86_400_000_000))
     watermarked = rows.withWatermark("event_time", f"{max_delay_days} days")
     lines = watermarked.dropDuplicatesWithinWatermark(["source_file", "line_no"])
     counts = lines.groupBy("CP", F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n_lines"))
