@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -67,6 +67,24 @@ def run_available(writer, checkpoint: str) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def utc_instant(wall_clock: Column) -> Column:
+    """The instant of a zone-less timestamp read as UTC, whatever the session zone.
+
+    Watermarks need zoned timestamps; converting through microseconds since the
+    epoch keeps hour windows on the stored wall-clock hours.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """The zone-less UTC wall-clock time of an instant (inverse of ``utc_instant``)."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
 def _paths(state: str, name: str) -> tuple[str, str]:
     return os.path.join(state, name, "checkpoint"), os.path.join(state, name, "table")
 
@@ -134,7 +152,7 @@ def hourly_answers_stream(spark: SparkSession, source: str, state: str, max_dela
         "source_file",
         "line_no",
         utrim("cp").alias("CP"),
-        F.col("answered_at").cast("timestamp").alias("event_time"),
+        utc_instant(F.col("answered_at")).alias("event_time"),
         delay.alias("_delay"),
     ).where(F.col("CP").isNotNull() & (F.col("_delay") <= max_delay_days * 86_400_000_000))
     watermarked = rows.withWatermark("event_time", f"{max_delay_days} days")
@@ -142,8 +160,8 @@ def hourly_answers_stream(spark: SparkSession, source: str, state: str, max_dela
     counts = lines.groupBy("CP", F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n_lines"))
     out = counts.select(
         "CP",
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        utc_wall_clock(F.col("w.start")).alias("window_start"),
+        utc_wall_clock(F.col("w.end")).alias("window_end"),
         "n_lines",
     )
     run_available(out.writeStream.outputMode("update").foreachBatch(CommittedLog(table).write), checkpoint)

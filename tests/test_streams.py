@@ -127,3 +127,14 @@ def test_monthly_merge_ignores_an_uncommitted_attempt(spark, scratch):
     leftover.write.parquet(os.path.join(state, "seen", "attempt=failed"))
     result = merge_monthly_files(contact, state)
     assert sorted_rows(result) == sorted_rows(contact_summary(contact))
+
+
+def test_hourly_windows_follow_stored_hours_in_any_session_zone(spark, delivered):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        state = delivered(streams.hourly_answers_stream)
+        got = {(r["CP"], str(r["window_start"])) for r in streams.read_hourly_answers(spark, state).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert ("28005", "2020-03-01 09:00:00") in got
+    assert ("28005", "2020-03-03 06:00:00") in got
