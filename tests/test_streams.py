@@ -11,6 +11,7 @@ from comarca.plans.contact import contact_summary, dedupe_contact_answers, split
 from comarca.plans.merge import merge_monthly_files
 from comarca.sources.tables import SCHEMAS, CONTACT, scan_contact_answers
 from comarca.streaming import contact as streams
+from comarca.streaming.sinks import CommittedLog
 
 T0 = dt.datetime(2020, 3, 1, 9, 0, 0)
 
@@ -138,3 +139,18 @@ def test_hourly_windows_follow_stored_hours_in_any_session_zone(spark, delivered
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert ("28005", "2020-03-01 09:00:00") in got
     assert ("28005", "2020-03-03 06:00:00") in got
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    log = CommittedLog(os.path.join(scratch, "log"))
+    schema = "k string, n long"
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)
+    before = sorted(tuple(r) for r in log.latest(spark, ["k"], schema).collect())
+    assert log.compact(spark, ["k"], schema) == 1
+    log.write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    log.write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    after = sorted(tuple(r) for r in log.latest(spark, ["k"], schema).collect())
+    assert before == [("a", 2), ("b", 1)]
+    assert after == [("a", 2), ("b", 5), ("c", 1)]
+    assert log.rows(spark, schema).count() == 4
