@@ -59,11 +59,6 @@ def only_whitespace(c: str | Column) -> Column:
     return col_of(c).rlike(rf"^{WS}*$")
 
 
-def drop_accents_expr(c: str | Column) -> Column:
-    """Replace accented Latin-1 letters by their base letter (JVM-side)."""
-    return F.translate(col_of(c), ACCENTED, UNACCENTED)
-
-
 def drop_accents(text: str) -> str:
     """Python version for names that are already on the driver (headers, answers)."""
     decomposed = unicodedata.normalize("NFKD", text)

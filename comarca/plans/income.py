@@ -26,13 +26,6 @@ def filter_periods(scanned: DataFrame, periods: Sequence[int] = PERIODS) -> Data
     return scanned.where(F.col("periodo").isin(*periods))
 
 
-def split_code_name(scanned: DataFrame) -> DataFrame:
-    """Add ``CP`` (five-digit code) and ``Municipios`` (the rest) from ``municipios``."""
-    return scanned.withColumn("CP", municipal_code("municipios")).withColumn(
-        "Municipios", municipal_name("municipios")
-    )
-
-
 def parsed_rows(scanned: DataFrame) -> DataFrame:
     """Row-level income values: Municipios, CP, Periodo, district, section, total."""
     return scanned.select(

@@ -146,3 +146,13 @@ def test_column_names():
     assert answer_column_name("Ático") == "Atico"
     assert safe_column_name("1.-Lesiones_leves_2019") == "c1_Lesiones_leves_2019"
     assert safe_column_name("Daños_intencionados_2020") == "Danos_intencionados_2020"
+
+
+def test_drop_helpers(spark):
+    from comarca.operators.columns import drop_empty_columns, drop_if_present
+
+    df = spark.createDataFrame([(1, None, "x"), (2, None, None)], "a int, b string, c string")
+    assert drop_if_present(df, "b", "missing").columns == ["a", "c"]
+    assert drop_empty_columns(df).columns == ["a", "c"]
+    assert drop_empty_columns(df, keep=["b"]).columns == ["a", "b", "c"]
+    assert drop_empty_columns(df.limit(0)).columns == []

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from comarca.plans.contact import contact_summary, dedupe_contact_answers, split_quarantine
+from comarca.plans.contact import QUARANTINE_REASONS, contact_summary, dedupe_contact_answers, split_quarantine
 from comarca.plans.merge import merge_monthly_files
 from comarca.sources.tables import SCHEMAS, CONTACT, scan_contact_answers
 from comarca.streaming import contact as streams
@@ -85,7 +85,7 @@ def test_quarantine_stream_equals_batch(spark, delivered):
     _, bad = split_quarantine(scan_contact_answers(table(spark, LINES)))
     assert sorted_rows(streams.read_contact_quarantine(spark, state)) == sorted_rows(bad)
     reasons = {r["reason"] for r in bad.collect()}
-    assert reasons == {"dni_missing", "cp_missing", "cp_malformed"}
+    assert reasons == set(QUARANTINE_REASONS)
 
 
 def test_daily_respondents_stream(spark, delivered):
