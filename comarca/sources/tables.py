@@ -83,7 +83,9 @@ def rows_that_may_be_periods(raw: DataFrame, periods) -> DataFrame:
 
 
 def strip_bom(c):
-    return F.regexp_replace(c, f"^{_BOM}", "")
+    """The cell without a leading byte-order mark (a prefix test, no regex per row)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.startswith(_BOM), c.substr(F.lit(2), F.length(c))).otherwise(c)
 
 
 def scan_income_rows(raw: DataFrame, typed_period: bool = True) -> DataFrame:
