@@ -160,28 +160,37 @@ class ReportColumns:
         ]
 
 
-def report_columns(lines: DataFrame, preamble: int = PREAMBLE) -> ReportColumns:
+def report_columns(
+    lines: DataFrame, preamble: int = PREAMBLE, footer: int = FOOTER, strict: bool = True
+) -> ReportColumns:
     """The column layout shared by all files; raises when files disagree.
 
     Period labels may differ between files as long as the derived names agree.
     Two columns of one file with the same name (e.g. two periods of one year)
-    also raise. Only two distinct layouts at most are brought to the driver.
+    also raise, and so, when ``strict``, does a data line with more fields than
+    its file's header (``crime_report_validation`` lists such files). The widest
+    data line per file is found in the same job as the header names, and at most
+    three distinct layouts are brought to the driver.
     """
     headers = report_headers(lines, preamble)
+    widths = data_lines(lines, preamble, footer).groupBy("source_file").agg(F.max(F.size("fields")).alias("_widest"))
     unnamed = F.transform("second_labels", lambda s: s.startswith("Unnamed: "))
+    overlong = F.coalesce(F.col("_widest") > F.size("names"), F.lit(False))
     layouts = (
-        headers.select("names", "safe_names", unnamed.alias("unnamed"))
+        headers.join(widths, "source_file", "left")
+        .select("names", "safe_names", unnamed.alias("unnamed"), overlong.alias("overlong"))
         .distinct()
-        .limit(2)
+        .limit(3)
         .collect()
     )
     if not layouts:
         return ReportColumns((KEY_NAME,), (KEY_NAME,), (False,))
-    if len(layouts) > 1:
-        raise ValueError(
-            f"crime report files yield different column names: {list(layouts[0]['names'])} "
-            f"vs {list(layouts[1]['names'])}"
-        )
+    names = {tuple(layout["names"]) for layout in layouts}
+    if len(names) > 1:
+        first, second = sorted(names)[:2]
+        raise ValueError(f"crime report files yield different column names: {list(first)} vs {list(second)}")
+    if strict and any(layout["overlong"] for layout in layouts):
+        raise ValueError("crime report data lines have more fields than their header; run crime_report_validation")
     layout = layouts[0]
     safe = tuple(layout["safe_names"])
     lowered = [s.lower() for s in safe]
@@ -212,7 +221,7 @@ def scan_report(
     bigint column per measure, named by its safe name. Duplicate lines and the
     region total lines stay rows.
     """
-    columns = columns or report_columns(lines, preamble)
+    columns = columns or report_columns(lines, preamble, footer)
     rows = data_lines(lines, preamble, footer)
     measures = [count_cell(F.col("fields"), i).alias(safe) for i, _, safe in columns.measures(include_unnamed)]
     return rows.select("source_file", "line_no", F.try_element_at("fields", F.lit(1)).alias("label"), *measures)
@@ -225,7 +234,7 @@ def crime_table_with_lines(
     footer: int = FOOTER,
 ) -> DataFrame:
     """The crime table keeping ``source_file`` and ``line_no`` for audits."""
-    columns = columns or report_columns(lines, preamble)
+    columns = columns or report_columns(lines, preamble, footer)
     wide = scan_report(lines, columns, include_unnamed=False, preamble=preamble, footer=footer)
     return wide.select(
         "source_file",

@@ -195,3 +195,9 @@ def test_contact_join_keeps_leading_zeros_and_never_matches_null(spark):
     )
     got = rows(join_contacts(income, contact), "Municipios", "total_DNIs")
     assert got == [("Nada", None), ("Vila", 1)]
+
+
+def test_data_line_wider_than_header_fails(spark):
+    wide = REPORT.replace("- Municipio de Parla;5;4;0;0;5;4;", "- Municipio de Parla;5;4;0;0;5;4;;9")
+    with pytest.raises(ValueError, match="more fields than their header"):
+        crime_table(report_lines(spark, wide))
