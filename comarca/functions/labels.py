@@ -58,9 +58,16 @@ def clean_session_id(c: str | Column) -> Column:
     Nothing is decoded: b'QUJD==' gives QUJD.
     """
     c = col_of(c)
-    c = F.regexp_replace(c, r"^b['\"]", "")
-    c = F.regexp_replace(c, r"['\"]$", "")
-    return F.regexp_replace(c, r"=+$", "")
+    # Each pattern runs only on tokens it could change: a leading 'b', or a last
+    # character that is a quote, '=' or a line terminator ('$' also matches just
+    # before a final \n, \r, U+0085, U+2028 or U+2029).
+    c = F.when(c.startswith("b"), F.regexp_replace(c, r"^b['\"]", "")).otherwise(c)
+    endings = ("'", '"', "=", "\n", "\r", "\u0085", "\u2028", "\u2029")
+    tail = F.lit(False)
+    for ending in endings:
+        tail = tail | c.endswith(ending)
+    c = F.when(tail, F.regexp_replace(F.regexp_replace(c, r"['\"]$", ""), r"=+$", "")).otherwise(c)
+    return c
 
 
 def is_postcode(c: str | Column) -> Column:

@@ -37,6 +37,9 @@ def one(spark, expr, value, kind="string"):
         ("QQ'=", "QQ'"),
         ("AAAA", "AAAA"),
         ("bXYZ", "bXYZ"),
+        ("QQ==\n", "QQ\n"),
+        ("b'QQ'\u2028", "QQ\u2028"),
+        ("=", ""),
     ],
 )
 def test_clean_session_id(spark, raw, clean):
