@@ -28,7 +28,9 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     spread = sketches.select("line", "first", F.hll_sketch_estimate("sketch").alias("sites"))
     spread = spread.where(F.col("sites") >= min_sites * (1 - MARGIN)).checkpoint()
     clear = F.col("sites") > min_sites * (1 + MARGIN)
-    near = lines.join(spread.where(~clear).select("line"), "line", "left_semi").select("line", "site").distinct()
+    # Dealt anew by line and site, so that a frequent line can be split over tasks in the join.
+    near = lines.join(spread.where(~clear).select("line"), "line", "left_semi").select("line", "site")
+    near = near.repartition("line", "site").distinct()
     exact = near.groupBy("line").count().where(F.col("count") >= min_sites)
     return spread.where(clear).select("line", "first").unionByName(spread.join(exact, "line", "left_semi").select("line", "first"))
 
