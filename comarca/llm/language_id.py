@@ -84,11 +84,16 @@ def train(
     counts of the sample reach the driver. Without a usable row the model has no language;
     more than ``MAX_LANGUAGES`` different labels are an error.
     """
+    place = F.xxhash64("id")
     known = labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
-    if known.select("label").distinct().limit(MAX_LANGUAGES + 1).count() > MAX_LANGUAGES:
+    sizes = known.groupBy("label").agg(F.count("*").alias("size")).limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label_col} holds more than {MAX_LANGUAGES} different labels")
-    order = W.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language)
+    # Hashes are even, so those below this bound hold about twice the sample, however large the table.
+    bounds = {r["label"]: 2.0**63 * (4 * texts_per_language / r["size"] - 1) for r in sizes}
+    bound = F.create_map(*[F.lit(x) for pair in bounds.items() for x in pair])[F.col("label")] if bounds else F.lit(0.0)
+    order = W.partitionBy("label").orderBy(place, "id")
+    chosen = known.where(place <= bound).withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language)
     texts = labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(text_col).alias("text")).dropna()
     sample = texts.join(F.broadcast(chosen.select("id", "label")), ["id", "label"], "left_semi")
 
