@@ -45,7 +45,7 @@ def drop_shared_lines(
     """Remove lines found on ``min_sites`` or more sites from all documents but one.
 
     Lines are compared without outer spaces; blank lines stay. The document with the
-    smallest id keeps the lines of the text, so nothing disappears from the corpus.
+    smallest id (null last) keeps the line, so nothing disappears from the corpus.
     Returns the columns of ``docs`` with the shortened text, and ``n_lines_removed``
     (replaced where the input has it). A document may lose all its lines and is then
     empty; a null text stays null; a null site counts as no site; rows that repeat an id
@@ -55,7 +55,7 @@ def drop_shared_lines(
     own = [c for c in docs.columns if c.lower() != "n_lines_removed"]
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"))
     text, site = F.col("row")[text_col].cast("string"), F.col("row")[site_col].cast("string")
-    row = row.withColumn("doc", F.struct(F.col("row")[id_col].alias("id"), key_of(text).alias("text")))
+    row = row.withColumn("doc", F.struct(F.col("row")[id_col].isNull().alias("unnamed"), F.col("row")[id_col].alias("id"), key_of(text).alias("text")))
     lines = row.select("doc", site.alias("site"), F.explode(F.split(text, "\n")).alias("line")).withColumn("line", F.trim("line"))
     lines = lines.where("line != ''").withColumn("line", key_of(F.col("line")))
     shared = boilerplate_lines(lines, min_sites)
