@@ -4,7 +4,7 @@ Distinct counts cannot be added across files (a person seen in two files counts
 once), so the state is the set of distinct (CP, answer, dni) triples already
 seen, with ``answer`` null for the per-postcode total. Each run:
 
-1. lists the files not yet in the merge log (file names only reach the driver);
+1. finds the files not yet in the merge log;
 2. attributes every triple of those files to the first file, in name order, that
    holds it, and drops triples already in the committed state (a null-safe
    anti-join), which equals folding the files one at a time in name order;
@@ -13,7 +13,9 @@ seen, with ``answer`` null for the per-postcode total. Each run:
    readers use only attempts present in the log, so a run that fails part way
    leaves nothing visible and is simply redone, and nothing is ever deleted.
 
-The summary is rebuilt from committed triples and written as a new snapshot.
+Every attempt also writes how many new respondents it adds per postcode and answer.
+The summary is the sum of these small tables, so its cost follows the postcodes that
+files touch, not the respondents seen so far.
 """
 
 from __future__ import annotations
@@ -51,41 +53,42 @@ def _triples(scanned: DataFrame) -> DataFrame:
     return exploded.select("source_file", "CP", F.col("level.answer").alias("answer"), "dni")
 
 
-def committed_state(spark, state_dir: str) -> tuple[DataFrame | None, list[str]]:
-    """(committed triples or None, names of merged files) of a state folder."""
-    log = _read_or_none(spark, os.path.join(state_dir, "log"))
-    if log is None:
-        return None, []
-    attempts = [r[0] for r in log.select("attempt").distinct().collect()]
-    files = sorted(r[0] for r in log.select("source_file").distinct().collect())
-    seen = _read_or_none(spark, os.path.join(state_dir, "seen"))
-    if seen is None or not attempts:
-        return None, files
-    return seen.where(F.col("attempt").isin(attempts)).select(*_KEYS), files
+def _committed(spark, state_dir: str, table: str) -> DataFrame | None:
+    """Rows of ``table`` (``seen`` or ``counts``) written by attempts in the merge log."""
+    log, rows = (_read_or_none(spark, os.path.join(state_dir, name)) for name in ("log", table))
+    if log is None or rows is None:
+        return None
+    return rows.join(log.select("attempt").distinct(), "attempt", "left_semi").drop("attempt")
 
 
 def merge_monthly_files(scanned: DataFrame, state_dir: str) -> DataFrame:
     """Merge the export files of ``scanned`` not merged yet; return the stored summary."""
     spark = scanned.sparkSession
-    seen, merged = committed_state(spark, state_dir)
-    arriving = sorted(r[0] for r in scanned.select("source_file").distinct().collect())
-    new_files = [f for f in arriving if f not in set(merged)]
-    if new_files:
-        attempt = uuid.uuid4().hex
-        fresh = _triples(scanned.where(F.col("source_file").isin(new_files)))
+    new_files, log = scanned.select("source_file").distinct(), _read_or_none(spark, os.path.join(state_dir, "log"))
+    if log is not None:
+        new_files = new_files.join(log, "source_file", "left_anti")
+    attempt = uuid.uuid4().hex
+
+    def path(table: str) -> str:
+        return os.path.join(state_dir, table, f"attempt={attempt}")
+
+    if not new_files.isEmpty():
+        new_files.write.mode("errorifexists").parquet(path("files"))
+        new_files = spark.read.parquet(path("files"))
+        fresh = _triples(scanned.join(new_files, "source_file", "left_semi"))
         fresh = fresh.groupBy(*_KEYS).agg(F.min("source_file").alias("source_file"))
+        seen = _committed(spark, state_dir, "seen")
         if seen is not None:
             cond = [fresh["CP"] == seen["CP"]] + [fresh[k].eqNullSafe(seen[k]) for k in ("answer", "dni")]
             fresh = fresh.join(seen, cond, "left_anti")
-        fresh.write.mode("errorifexists").parquet(os.path.join(state_dir, "seen", f"attempt={attempt}"))
-        log = spark.createDataFrame([(f, attempt) for f in new_files], "source_file string, attempt string")
-        log.coalesce(1).write.mode("errorifexists").parquet(os.path.join(state_dir, "log", f"attempt={attempt}"))
-        seen, merged = committed_state(spark, state_dir)
-    if seen is None:
+        fresh.write.mode("errorifexists").parquet(path("seen"))
+        added = spark.read.parquet(path("seen")).groupBy("CP", "answer").agg(F.count("dni").alias("respondents"))
+        added.write.mode("errorifexists").parquet(path("counts"))
+        new_files.coalesce(1).write.mode("errorifexists").parquet(path("log"))
+    counts = _committed(spark, state_dir, "counts")
+    if counts is None:
         raise ValueError("no contact export files to merge")
-    totals = seen.where(F.col("answer").isNull()).groupBy("CP").agg(F.count("dni").alias("total_DNIs"))
-    long = seen.where(F.col("answer").isNotNull()).groupBy("CP", "answer").agg(F.count("dni").alias("respondents"))
-    summary = summary_from_counts(totals, long)
-    out = os.path.join(state_dir, "summary", f"files={len(merged)}-{uuid.uuid4().hex[:8]}")
-    summary.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    counts = counts.groupBy("CP", "answer").agg(F.sum("respondents").alias("respondents"))
+    totals = counts.where(F.col("answer").isNull()).select("CP", F.col("respondents").alias("total_DNIs"))
+    summary_from_counts(totals, counts.where(F.col("answer").isNotNull())).write.mode("errorifexists").parquet(path("summary"))
+    return spark.read.parquet(path("summary"))

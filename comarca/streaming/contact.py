@@ -12,8 +12,8 @@ State per job:
 * summary and daily respondents: the distinct (postcode, answer, person) or
   (postcode, day, person) keys seen, plus one count per output key;
 * dedupe: one minimum (loaded_at, source_file, line_no) row per key;
-* hourly counts: the distinct lines and hourly windows younger than the
-  watermark (sixty days), after which Spark drops them;
+* hourly counts: the distinct lines loaded within the watermark (sixty days),
+  after which Spark drops them;
 * quarantine: none (a per-line rule).
 """
 
@@ -74,15 +74,15 @@ def _epoch() -> Column:
 def utc_instant(wall_clock: Column) -> Column:
     """The instant of a zone-less timestamp read as UTC, whatever the session zone.
 
-    Watermarks need zoned timestamps; converting through microseconds since the
-    epoch keeps hour windows on the stored wall-clock hours.
+    Watermarks need zoned timestamps.
     """
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
 
 
-def utc_wall_clock(instant: Column) -> Column:
-    """The zone-less UTC wall-clock time of an instant (inverse of ``utc_instant``)."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+def wall_clock_hour(wall_clock: Column) -> Column:
+    """The zone-less time at which the hour of a zone-less time began."""
+    hours = F.floor(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock) / F.lit(3_600_000_000))
+    return F.timestamp_add("HOUR", hours.cast("int"), _epoch())
 
 
 def _paths(state: str, name: str) -> tuple[str, str]:
@@ -141,39 +141,37 @@ def read_daily_respondents(spark: SparkSession, state: str) -> DataFrame:
 def hourly_answers_stream(spark: SparkSession, source: str, state: str, max_delay_days: int = 60) -> None:
     """Distinct lines per (CP, hour of answer), accepting lines up to ``max_delay_days`` late.
 
-    A line loaded more than ``max_delay_days`` after its answer is dropped by rule.
-    The watermark on the answer time has the same delay, so window state older
-    than that is released; lines are deduplicated within the watermark.
+    A line loaded more than ``max_delay_days`` after its answer is dropped by rule. Lines
+    loaded twice are dropped within a watermark on the load time, which follows the order
+    of arrival, so a wrong answer time never ages out other lines. Each batch writes the
+    counts of its own new lines; the reader adds the batches up.
     """
     checkpoint, table = _paths(state, "hourly_answers")
+    log = CommittedLog(table)
     stream = read_contact_stream(spark, source)
     delay = F.timestamp_diff("MICROSECOND", F.col("answered_at"), F.col("loaded_at"))
     rows = stream.select(
         "source_file",
         "line_no",
         utrim("cp").alias("CP"),
-        utc_instant(F.col("answered_at")).alias("event_time"),
+        wall_clock_hour(F.col("answered_at")).alias("hour"),
+        utc_instant(F.col("loaded_at")).alias("load_time"),
         delay.alias("_delay"),
     ).where(F.col("CP").isNotNull() & (F.col("_delay") <= max_delay_days * 86_400_000_000))
-    watermarked = rows.withWatermark("event_time", f"{max_delay_days} days")
-    lines = watermarked.dropDuplicatesWithinWatermark(["source_file", "line_no"])
-    counts = lines.groupBy("CP", F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n_lines"))
-    out = counts.select(
-        "CP",
-        utc_wall_clock(F.col("w.start")).alias("window_start"),
-        utc_wall_clock(F.col("w.end")).alias("window_end"),
-        "n_lines",
-    )
-    run_available(out.writeStream.outputMode("update").foreachBatch(CommittedLog(table).write), checkpoint)
+    lines = rows.withWatermark("load_time", f"{max_delay_days} days").dropDuplicatesWithinWatermark(["source_file", "line_no"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch.groupBy("CP", "hour").agg(F.count(F.lit(1)).alias("n_lines")), batch_id)
+
+    run_available(lines.writeStream.outputMode("append").foreachBatch(count), checkpoint)
 
 
 def read_hourly_answers(spark: SparkSession, state: str) -> DataFrame:
     _, table = _paths(state, "hourly_answers")
-    return CommittedLog(table).latest(
-        spark,
-        ["CP", "window_start"],
-        "CP string, window_start timestamp_ntz, window_end timestamp_ntz, n_lines long",
-    )
+    counts = CommittedLog(table).rows(spark, "CP string, hour timestamp_ntz, n_lines long")
+    start = F.col("hour").alias("window_start")
+    total = counts.groupBy("CP", "hour").agg(F.sum("n_lines").alias("n_lines"))
+    return total.select("CP", start, (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "n_lines")
 
 
 # ---------------------------------------------------------------- first answers

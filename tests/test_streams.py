@@ -109,6 +109,31 @@ def test_hourly_stream_drops_lines_beyond_sixty_days(spark, delivered):
     assert got[("28005", 6, 3)] == 1
 
 
+def test_answer_dated_in_the_future_removes_no_other_line(spark, scratch):
+    # Made-up lines: the first claims an answer half a year after it was loaded.
+    lines = [
+        ("f1.csv", 2, "b'QUJD=='", "00000001R", "28005", "Piso", 24 * 180, 1),
+        ("f2.csv", 2, "b'QUJD=='", "00000001R", "28005", "Piso", 24, 48),
+    ]
+    source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
+    for i, line in enumerate(lines):
+        deliver(spark, [line], source, f"part={i}")
+        streams.hourly_answers_stream(spark, source, state)
+    assert sum(r["n_lines"] for r in streams.read_hourly_answers(spark, state).collect()) == 2
+
+
+def test_dedupe_stream_orders_by_load_time_before_file_name(spark, scratch):
+    # Made-up lines: the file that sorts first was loaded last.
+    lines = [
+        ("a.csv", 2, "late", "00000001R", "28005", "Piso", 1, 90),
+        ("b.csv", 7, "early", "00000001R", "28005", "Piso", 1, 10),
+    ]
+    source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
+    deliver(spark, lines, source, "part=0")
+    streams.contact_dedupe_stream(spark, source, state)
+    assert [r["session_id"] for r in streams.read_contact_dedupe(spark, state).collect()] == ["early"]
+
+
 def test_monthly_merge_is_exactly_once(spark, scratch):
     contact = scan_contact_answers(table(spark, LINES))
     state = os.path.join(scratch, "merge")
