@@ -1,25 +1,14 @@
-"""Exact, interpolated medians that scale past one group's memory.
+"""Exact, interpolated medians: per group with Spark's percentile, and over a whole table.
 
-Spark's ``median``/``percentile`` aggregate keeps a value-to-count map per group and
-merges it in one task, so a hot group with many rows puts all its distinct values in
-one buffer. Here values are first pre-aggregated to ``(keys, value, count)`` (a
-map-side combine that collapses repeats), then ranks are found with a running sum
-over each group's distinct values, which Spark sorts and spills like any window.
-
-The global median (no keys) never uses an unpartitioned window: it narrows the
-value range with bucket histograms until the candidate slice is small, and only
-then brings that bounded slice of distinct values to the driver.
-
-``exact_median`` ranks a group's distinct values in one window task. When a single
-group may hold more distinct values than one task should sort,
-``exact_median_split`` ranks inside narrow value buckets instead; it gives the same
-result at the cost of three more shuffles. The income jobs use ``exact_median``:
-their groups are municipality-years, whose distinct values are bounded by the
-number of census sections, not by the number of rows.
+Grouped medians use the built-in ``percentile`` on rows first reduced to distinct
+values with a count, so what a group gathers are its distinct values, not its rows.
+The overall median never gathers all values: counts per value range, computed on the
+executors, narrow the range until its distinct values fit a bounded slice.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -29,16 +18,8 @@ from pyspark.sql import functions as F
 _COUNT = "_median_n"
 
 
-def _middle_ranks(total: Column) -> tuple[Column, Column]:
-    low = F.floor((total + 1) / 2)
-    high = F.floor(total / 2) + 1
-    return low, high
-
-
-def _value_counts(df: DataFrame, keys: Sequence[str], value: str, weight: str | None) -> DataFrame:
-    """(keys, value, count): rows per distinct value, or the sum of ``weight``."""
-    n = F.sum(weight) if weight else F.count(F.lit(1))
-    return df.groupBy(*keys, value).agg(n.cast("bigint").alias(_COUNT))
+def _median(value: str, count: Column) -> Column:
+    return F.percentile(F.col(value).cast("double"), F.lit(0.5), count)
 
 
 def exact_median(
@@ -55,39 +36,17 @@ def exact_median(
     two middle values. Rows with null keys form their own group (filter them first
     when they should not count). ``with_counts`` adds ``n_rows`` (rows of the group)
     and ``n_values`` (non-null values) from the same pass. ``weight`` names an
-    integer column giving how many rows each input row stands for, so a table
-    already reduced to (keys, value, count) can be passed as it is.
+    integer column giving how many rows each input row stands for.
     """
-    keys = list(keys)
     if not keys:
         raise ValueError("exact_median needs grouping keys; use exact_global_median")
-    v = F.col(value)
-    counts = _value_counts(df, keys, value, weight)
-    present = F.when(v.isNotNull(), F.col(_COUNT)).otherwise(F.lit(0))
-    group = Window.partitionBy(*keys)
-    running = group.orderBy(v.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
-        *keys,
-        value,
-        F.sum(present).over(running).alias("_hi"),
-        (F.sum(present).over(running) - present + 1).alias("_lo"),
-        F.sum(present).over(group).alias("_total"),
-        F.col(_COUNT),
-    )
-    low, high = _middle_ranks(F.col("_total"))
-
-    def in_rank(k: Column) -> Column:
-        return v.isNotNull() & (F.col("_lo") <= k) & (k <= F.col("_hi"))
-
-    picked = ranked.groupBy(*keys).agg(
-        F.max(F.when(in_rank(low), v)).alias("_m1"),
-        F.max(F.when(in_rank(high), v)).alias("_m2"),
-        F.sum(_COUNT).alias("n_rows"),
-        F.max("_total").alias("n_values"),
-    )
-    median = ((F.col("_m1") + F.col("_m2")) / 2).cast("double").alias(alias)
-    counts = [F.col("n_rows").cast("bigint"), F.col("n_values").cast("bigint")] if with_counts else []
-    return picked.select(*keys, median, *counts)
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.groupBy(*keys, value).agg(n.cast("bigint").alias(_COUNT))
+    extra = []
+    if with_counts:
+        present = F.when(F.col(value).isNotNull(), F.col(_COUNT)).otherwise(0)
+        extra = [F.sum(_COUNT).cast("bigint").alias("n_rows"), F.sum(present).cast("bigint").alias("n_values")]
+    return counts.groupBy(*keys).agg(_median(value, F.col(_COUNT)).alias(alias), *extra)
 
 
 def with_group_median(
@@ -96,24 +55,10 @@ def with_group_median(
     """``df`` with a column ``alias``: the exact median of ``value`` over each ``keys`` group.
 
     Meant for a table already reduced to one row per (keys, ..., value) with a
-    ``weight`` count: the ranks and the picked middle values are window functions
-    over one partitioning of the groups, so the median reaches every row of its
-    group without a join back and without a second scan of the input.
+    ``weight`` count: the median reaches every row of its group without a join back.
     """
-    v = F.col(value)
-    n = F.col(weight) if weight else F.lit(1)
-    present = F.when(v.isNotNull(), n).otherwise(F.lit(0))
-    group = Window.partitionBy(*keys)
-    running = group.orderBy(v.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = df.withColumn("_hi", F.sum(present).over(running)).withColumn("_total", F.sum(present).over(group))
-    ranked = ranked.withColumn("_lo", F.col("_hi") - present + 1)
-    low, high = _middle_ranks(F.col("_total"))
-
-    def at_rank(k: Column) -> Column:
-        return F.max(F.when(v.isNotNull() & (F.col("_lo") <= k) & (k <= F.col("_hi")), v)).over(group)
-
-    median = ((at_rank(low) + at_rank(high)) / 2).cast("double")
-    return ranked.withColumn(alias, median).drop("_hi", "_lo", "_total")
+    n = F.col(weight).cast("bigint") if weight else F.lit(1)
+    return df.withColumn(alias, _median(value, n).over(Window.partitionBy(*keys)))
 
 
 def exact_global_median(
@@ -121,166 +66,58 @@ def exact_global_median(
 ) -> float | None:
     """Exact median of all non-null ``value`` in ``df`` as a Python float (None if none).
 
-    Distinct values and their counts are computed once and persisted. While the
-    candidate range holds more than ``max_slice`` distinct values, an equal-width
-    histogram of ``buckets`` bins (a bounded result) locates the bin holding the
-    middle ranks and the range shrinks to it. The final slice of at most
-    ``max_slice`` distinct values is collected and the ranks are read off it.
-    ``weight`` works as in ``exact_median``.
+    Infinities count at their end of the order. While the range that holds the middle
+    has more than ``max_slice`` distinct values, a histogram of ``buckets`` equal bins
+    finds the bin to go on with; the last slice is collected and ranked. ``weight``
+    works as in ``exact_median``.
     """
-    v = F.col(value)
-    distinct = _value_counts(df.where(v.isNotNull()), [], value, weight)
-    # Common case first: when the distinct values fit the slice, one bounded job
-    # brings them all and no persisted state or histogram pass is needed.
-    head = distinct.limit(max_slice + 1).collect()
-    if len(head) <= max_slice:
-        rows = sorted((r[0], r[1]) for r in head)
-        n = sum(c for _, c in rows)
-        return _pick_ranks(rows, [(n + 1) // 2, n // 2 + 1]) if n else None
-    distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
+    v = F.col("v")
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    values = df.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("v")).agg(n.cast("bigint").alias("n"))
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = distinct.agg(
-            F.sum(_COUNT).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(F.lit(1)).alias("nd")
-        ).first()
-        if not stats or not stats["n"]:
+        low, high = F.sum(F.when(v == -math.inf, F.col("n"))), F.sum(F.when(v == math.inf, F.col("n")))
+        total, below, above = (x or 0 for x in values.agg(F.sum("n"), low, high).first())
+        if not total:
             return None
-        n = int(stats["n"])
-        ranks = [(n + 1) // 2, n // 2 + 1]
-        lo, hi, nd, below = stats["lo"], stats["hi"], int(stats["nd"]), 0
-        while True:
-            part = distinct.where((v >= lo) & (v <= hi))
-            if nd <= max_slice or lo == hi:
-                rows = sorted((r[0], r[1]) for r in part.select(value, _COUNT).collect())
-                return _pick_ranks(rows, [k - below for k in ranks])
-            width = (hi - lo) / buckets
-            bucket = F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-            hist = sorted(
-                part.groupBy(bucket.alias("b"))
-                .agg(F.sum(_COUNT).alias("n"), F.count(F.lit(1)).alias("nd"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-                .collect(),
-                key=lambda r: r["b"],
-            )
-            found = _locate(hist, [k - below for k in ranks])
-            if found[0] is not found[1]:
-                # Two middle ranks straddle bins: the last value of one, the first of the next.
-                return (found[0][1]["hi"] + found[1][1]["lo"]) / 2
-            offset, row = found[0]
-            below += offset
-            lo, hi, nd = row["lo"], row["hi"], int(row["nd"])
+        finite = values.where((v > -math.inf) & (v < math.inf))
+
+        def at(rank: int) -> float:
+            if rank <= below:
+                return -math.inf
+            if rank > total - above:
+                return math.inf
+            return _value_at(finite, rank - below, max_slice, buckets)
+
+        first = at((total + 1) // 2)
+        second = first if total % 2 else at(total // 2 + 1)
+        return first if first == second else first / 2 + second / 2
     finally:
-        distinct.unpersist()
-
-
-def _locate(hist, ranks):
-    out = []
-    for k in ranks:
-        seen = 0
-        for row in hist:
-            if seen < k <= seen + row["n"]:
-                out.append((seen, row))
+        values.unpersist()
+
+
+def _value_at(values: DataFrame, rank: int, max_slice: int, buckets: int) -> float:
+    """The value at ``rank`` (from 1) of finite values ``v`` that occur ``n`` times."""
+    v = F.col("v")
+    summary = [F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct"), F.min("v").alias("lo"), F.max("v").alias("hi")]
+    part = values.agg(*summary).first()
+    while part["distinct"] > max_slice and part["lo"] < part["hi"]:
+        lo, hi = part["lo"], part["hi"]
+        inside = values.where((v >= lo) & (v <= hi))
+        width = hi / buckets - lo / buckets  # each end apart: their difference may overflow
+        place = F.floor(v / width - lo / width) if width else F.lit(0)
+        middle = min(lo / 2 + hi / 2, math.nextafter(hi, lo))
+        for bucket in (F.least(F.greatest(place, F.lit(0)), F.lit(buckets - 1)), (v > middle).cast("int")):
+            bins = inside.groupBy(bucket.alias("bin")).agg(*summary).orderBy("bin").collect()
+            if len(bins) > 1:  # equal bins may all but one be empty; the middle always parts the ends
                 break
-            seen += row["n"]
-    if len(out) == 2 and out[0][1]["b"] == out[1][1]["b"]:
-        out[1] = out[0]
-    return out
-
-
-def _pick_ranks(rows, ranks):
-    vals = []
-    for k in ranks:
-        seen = 0
-        for val, cnt in rows:
-            if seen < k <= seen + cnt:
-                vals.append(val)
+        for part in bins:
+            if rank <= part["n"]:
                 break
-            seen += cnt
-    return (vals[0] + vals[1]) / 2
-
-
-# Value buckets per factor of ten for the split median: values within about 0.23%
-# of each other share a bucket, so a bucket holds a narrow band of distinct values
-# however many rows its group has.
-BUCKETS_PER_DECADE = 1000
-_DECADE_OFFSET = 330 * BUCKETS_PER_DECADE
-_TOP_BUCKET = 700 * BUCKETS_PER_DECADE
-
-
-def value_bucket(v: Column) -> Column:
-    """A bucket number that never decreases as the value grows (null for null).
-
-    Built on log10, which the JVM computes semi-monotonically, scaled and floored:
-    zero is bucket 0, positive values count up from 1 and negative values mirror
-    them below 0; infinities take the outermost buckets.
-    """
-    mag = F.floor(F.log10(F.abs(v)) * BUCKETS_PER_DECADE) + _DECADE_OFFSET + 1
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(v == 0, F.lit(0))
-        .when(v == float("inf"), F.lit(_TOP_BUCKET))
-        .when(v == float("-inf"), F.lit(-_TOP_BUCKET))
-        .when(v > 0, mag)
-        .otherwise(-mag)
-        .cast("long")
-    )
-
-
-def exact_median_split(
-    df: DataFrame,
-    value: str,
-    keys: Sequence[str],
-    alias: str = "median",
-    with_counts: bool = False,
-    weight: str | None = None,
-) -> DataFrame:
-    """``exact_median`` for groups too large for one task: rank inside value buckets.
-
-    Values are reduced to (keys, value, count) and counted per (keys, bucket); a
-    running sum over each group's buckets (a bounded number of rows) finds the one
-    or two buckets holding the middle ranks; only those buckets' values are ranked
-    exactly. Every shuffle is keyed on (keys, value) or (keys, bucket), so a group
-    holding a third of all rows is spread by value. Null keys form groups, as in
-    ``exact_median``.
-    """
-    keys = list(keys)
-    v = F.col(value)
-    counts = _value_counts(df, keys, value, weight).withColumn("_b", value_bucket(v))
-    present = F.when(v.isNotNull(), F.col(_COUNT)).otherwise(F.lit(0))
-    hist = counts.groupBy(*keys, "_b").agg(F.sum(present).alias("_bn"), F.sum(_COUNT).alias("_rows"))
-    group = Window.partitionBy(*keys)
-    running = group.orderBy(F.col("_b").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.select(
-        *keys,
-        "_b",
-        "_bn",
-        F.sum("_bn").over(running).alias("_hi"),
-        F.sum("_bn").over(group).alias("_total"),
-        F.sum("_rows").over(group).alias("_n_rows"),
-    )
-    low, high = _middle_ranks(F.col("_total"))
-    lo = F.col("_hi") - F.col("_bn") + 1
-    holds = F.col("_b").isNotNull() & (((lo <= low) & (low <= F.col("_hi"))) | ((lo <= high) & (high <= F.col("_hi"))))
-    target = hist.where(holds).select(
-        *[F.col(k).alias(f"_t_{k}") for k in keys],
-        F.col("_b").alias("_t_b"),
-        (F.col("_hi") - F.col("_bn")).alias("_offset"),
-        F.col("_total").alias("_t_total"),
-    )
-    cond = [counts[k].eqNullSafe(target[f"_t_{k}"]) for k in keys] + [counts["_b"] == target["_t_b"]]
-    cand = counts.join(target, cond).select(*keys, "_b", value, _COUNT, "_offset", "_t_total")
-    inner = Window.partitionBy(*keys, "_b").orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = cand.withColumn("_hi2", F.col("_offset") + F.sum(_COUNT).over(inner))
-    lo2 = F.col("_hi2") - F.col(_COUNT) + 1
-    low2, high2 = _middle_ranks(F.col("_t_total"))
-    picked = cand.groupBy(*keys).agg(
-        F.max(F.when((lo2 <= low2) & (low2 <= F.col("_hi2")), v)).alias("_m1"),
-        F.max(F.when((lo2 <= high2) & (high2 <= F.col("_hi2")), v)).alias("_m2"),
-    )
-    groups = hist.groupBy(*keys).agg(F.max("_n_rows").alias("n_rows"), F.max("_total").alias("n_values"))
-    joined = groups.join(
-        picked.select(*[F.col(k).alias(f"_p_{k}") for k in keys], "_m1", "_m2"),
-        [groups[k].eqNullSafe(F.col(f"_p_{k}")) for k in keys],
-        "left",
-    )
-    median = ((F.col("_m1") + F.col("_m2")) / 2).cast("double").alias(alias)
-    extra = [F.col("n_rows").cast("bigint"), F.col("n_values").cast("bigint")] if with_counts else []
-    return joined.select(*keys, median, *extra)
+            rank -= part["n"]
+    rows = values.where((v >= part["lo"]) & (v <= part["hi"])).orderBy("v").collect()
+    for row in rows:
+        if rank <= row["n"]:
+            return row["v"]
+        rank -= row["n"]
+    raise AssertionError("the rank lies outside the values")

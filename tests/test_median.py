@@ -7,13 +7,9 @@ import statistics
 
 import pytest
 
-from pyspark.sql import functions as F
-
 from comarca.operators.median import (
     exact_global_median,
     exact_median,
-    exact_median_split,
-    value_bucket,
     with_group_median,
 )
 
@@ -85,38 +81,19 @@ def test_window_median_matches_grouped_median(spark):
         assert (m is None and want is None) or m == pytest.approx(want)
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_split_median_matches_brute_force(spark, seed):
-    rng = random.Random(seed)
-    rows = []
-    for g in range(10):
-        for _ in range(rng.choice([1, 2, 5, 60])):
-            value = rng.choice(
-                [None, 0.0, -0.0, float(rng.randint(-3, 3)), rng.uniform(-1e6, 1e6), rng.uniform(0.999, 1.001), 1e-300, float("inf")]
-            )
-            rows.append((None if g == 9 else f"g{g}", value, rng.randint(1, 3)))
-    rows.append(("only-null", None, 2))
-    df = spark.createDataFrame(rows, "k string, v double, n int")
-    got = {r["k"]: (r["median"], r["n_rows"], r["n_values"]) for r in exact_median_split(df, "v", ["k"], with_counts=True, weight="n").collect()}
-    expected = {}
-    for k, v, n in rows:
-        expected.setdefault(k, []).extend([v] * n)
-    assert set(got) == set(expected)
-    for k, values in expected.items():
-        want = brute_median(values)
-        median, n_rows, n_values = got[k]
-        assert n_rows == len(values) and n_values == sum(v is not None for v in values)
-        if want is None:
-            assert median is None
-        elif want in (float("inf"), float("-inf")):
-            assert median == want
-        else:
-            assert median == pytest.approx(want)
-
-
-def test_value_buckets_never_decrease(spark):
-    values = sorted([0.0, 1e-300, 1.0, 1.0000001, 31.25, 31.2500001, 1e300, float("inf"), -1.0, -1e-300, -31.25, float("-inf")])
+@pytest.mark.parametrize(
+    "values",
+    [
+        [float("inf"), 1.0, 2.0, 3.0, 4.0, 5.0, 6.0],
+        [float("-inf"), float("-inf"), 1.0, 2.0, 7.0, 8.0, float("inf")],
+        [float("inf")] * 3 + [1.0],
+        [-1e308, 1e308, -1e308, 1e308, 0.0, 5.0, 6.0, 7.0, 1e307],
+        [5e-324, 1e-323, 0.0, 1.5e-323, 2e-323, -5e-324, 2.5e-323],
+        [1.0, 1.0000000000000002, 1.0000000000000004, 1.0000000000000007, 1e300, -1e300],
+    ],
+)
+def test_both_routes_of_the_overall_median_agree(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    buckets = [r["b"] for r in df.select(value_bucket(F.col("v")).alias("b")).collect()]
-    ordered = sorted(zip(values, buckets))
-    assert [b for _, b in ordered] == sorted(b for _, b in ordered)
+    want = statistics.median(values)
+    assert exact_global_median(df, "v") == pytest.approx(want)
+    assert exact_global_median(df, "v", max_slice=1, buckets=3) == pytest.approx(want)
