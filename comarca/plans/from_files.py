@@ -18,9 +18,15 @@ from comarca.sources.reports import crime_table
 from comarca.sources.tables import scan_contact_answers, scan_income_rows
 
 
-def enriched_from_files(spark: SparkSession, crime_path: str, income_path: str, contact_path: str) -> DataFrame:
-    """Income, crime and contact counts per municipality-year from raw files."""
+def enriched_from_files(
+    spark: SparkSession, crime_path: str, income_path: str, contact_path: str, **income_options
+) -> DataFrame:
+    """Income, crime and contact counts per municipality-year from raw files.
+
+    ``income_options`` are those of ``read_income_export``: encoding, separator, and lines
+    to skip before the header and at the end.
+    """
     lines = read_report_lines(spark, crime_path)
-    income = scan_income_rows(read_income_export(spark, income_path))
+    income = scan_income_rows(read_income_export(spark, income_path, **income_options))
     contact = scan_contact_answers(read_contact_export(spark, contact_path))
     return enriched_municipalities(income_summary(income), crime_table(lines), contact_summary(contact))
