@@ -13,17 +13,17 @@ from comarca.functions.text import WS, col_of
 
 # A municipality label: exactly five digits, white space, then the name (which may
 # contain any character, line breaks included).
-CODE_NAME_PATTERN = rf"(?s)^([0-9]{{5}}){WS}+(.*)$"
+CODE_NAME_PATTERN = rf"(?s)^([0-9]{{5}}){WS}+(.*)\z"
 
 # District and census-section labels end in '<kind> <digits>'; case-sensitive.
-DISTRICT_PATTERN = rf"distrito{WS}+([0-9]+)$"
-SECTION_PATTERN = rf"sección{WS}+([0-9]+)$"
+DISTRICT_PATTERN = rf"distrito{WS}+([0-9]+)\z"
+SECTION_PATTERN = rf"sección{WS}+([0-9]+)\z"
 
 # The prefix of a municipality line in a crime report.
 MUNICIPALITY_PREFIX_PATTERN = rf"^- Municipio de{WS}*"
 
 # A postcode usable as a key: exactly five ASCII digits.
-POSTCODE_PATTERN = r"^[0-9]{5}$"
+POSTCODE_PATTERN = r"^[0-9]{5}\z"
 
 
 def _extract(c: Column, pattern: str, group: int) -> Column:
@@ -59,14 +59,10 @@ def clean_session_id(c: str | Column) -> Column:
     """
     c = col_of(c)
     # Each pattern runs only on tokens it could change: a leading 'b', or a last
-    # character that is a quote, '=' or a line terminator ('$' also matches just
-    # before a final \n, \r, U+0085, U+2028 or U+2029).
+    # character that is a quote or '='.
     c = F.when(c.startswith("b"), F.regexp_replace(c, r"^b['\"]", "")).otherwise(c)
-    endings = ("'", '"', "=", "\n", "\r", "\u0085", "\u2028", "\u2029")
-    tail = F.lit(False)
-    for ending in endings:
-        tail = tail | c.endswith(ending)
-    c = F.when(tail, F.regexp_replace(F.regexp_replace(c, r"['\"]$", ""), r"=+$", "")).otherwise(c)
+    tail = c.endswith("'") | c.endswith('"') | c.endswith("=")
+    c = F.when(tail, F.regexp_replace(F.regexp_replace(c, r"['\"]\z", ""), r"=+\z", "")).otherwise(c)
     return c
 
 

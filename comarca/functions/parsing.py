@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from comarca.functions.text import col_of, null_tokens
 
 # An optional sign followed by digits: years and report counts.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-# A decimal literal with '.' as the decimal point and an optional exponent, or an
-# infinity spelled 'inf' / 'infinity' in any case.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INFINITY_PATTERN = r"(?i)^[+-]?inf(inity)?$"
+# A decimal literal with '.' as the decimal point and an optional exponent; an infinity
+# spelled 'inf' / 'infinity' in any case is admitted only where a caller asks for it.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INFINITY_PATTERN = r"(?i)^[+-]?inf(inity)?\z"
 
 # A cell made only of dots is a placeholder for a missing value.
-DOTS_PATTERN = r"^\.+$"
+DOTS_PATTERN = r"^\.+\z"
 
 
 def parse_int(c: str | Column, kind: str = "int") -> Column:
@@ -30,19 +30,19 @@ def parse_int(c: str | Column, kind: str = "int") -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast(kind))
 
 
-def is_decimal_literal(c: str | Column) -> Column:
+def is_decimal_literal(c: str | Column, infinity: bool = False) -> Column:
     c = col_of(c)
-    return c.rlike(DECIMAL_PATTERN) | c.rlike(INFINITY_PATTERN)
+    return c.rlike(DECIMAL_PATTERN) | c.rlike(INFINITY_PATTERN) if infinity else c.rlike(DECIMAL_PATTERN)
 
 
-def parse_decimal(c: str | Column) -> Column:
+def parse_decimal(c: str | Column, infinity: bool = False) -> Column:
     """Double value of an income cell; dots-only, tokens and other text give null.
 
     The dot is always a decimal point: ``31.250`` is 31.25, ``1.234.567`` and
-    ``1,5`` are unreadable.
+    ``1,5`` are unreadable. ``infinity`` admits ``inf`` and ``infinity``.
     """
     c = null_tokens(c)
-    return F.when(~c.rlike(DOTS_PATTERN) & is_decimal_literal(c), c.try_cast("double"))
+    return F.when(~c.rlike(DOTS_PATTERN) & is_decimal_literal(c, infinity), c.try_cast("double"))
 
 
 def is_unparsable_total(c: str | Column) -> Column:

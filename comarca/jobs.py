@@ -1,7 +1,7 @@
 """Named jobs over a folder of raw tables, one function per job.
 
 Each function takes ``(spark, tables_dir)``, reads the raw tables it needs from
-``tables_dir`` (``contact_answers``, ``income_rows``, ``crime_report_lines``) and
+``tables_dir`` (``contact_answers``, ``income_rows``, ``crime_report_lines``, ``population``) and
 returns the job's result as a lazy DataFrame. Jobs that write tables (exports,
 quarantine tables, merge state) write under the shared folder named by
 ``spark.checkpoint.dir``.
@@ -24,14 +24,15 @@ from comarca.operators.stats import grouped_correlation, grouped_least_squares
 from comarca.plans import contact as contact_plan
 from comarca.plans import enriched as joins
 from comarca.plans import income as income_plan
+from comarca.plans import population as rates
+from comarca.plans.crosswalk import name_crosswalk
 from comarca.plans.exports import read_headed_csv, write_headed_csv
 from comarca.plans.merge import merge_monthly_files
-from comarca.plans.rates import crime_by_income_band
 from comarca.plans.validation import validate_reports
 from comarca.session import work_path
 from comarca.sources import reports
 from comarca.sources import tables
-from comarca.sources.tables import CONTACT, CRIME, INCOME, read_table
+from comarca.sources.tables import CONTACT, CRIME, INCOME, POPULATION, read_table
 
 
 # ---------------------------------------------------------------- table readers
@@ -127,7 +128,7 @@ def extract_area_codes(spark: SparkSession, folder: str) -> DataFrame:
 def parse_income_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw income totals with their numeric value or null."""
     raw = read_table(spark, folder, INCOME).select("total").where(F.col("total").isNotNull()).distinct()
-    return raw.select("total", parse_decimal("total").alias("value"))
+    return raw.select("total", parse_decimal("total", infinity=True).alias("value"))
 
 
 def normalize_postcodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +170,8 @@ def answer_respondents_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct respondents per postcode, overall and per answer (one column each)."""
-    return contact_plan.contact_summary(_contact(spark, folder))
+    contact = drop_empty_columns(_contact(spark, folder), keep=contact_plan.USED_COLUMNS)
+    return contact_plan.contact_summary(contact)
 
 
 def daily_contact_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,16 +212,12 @@ def monthly_answer_respondents(spark: SparkSession, folder: str) -> DataFrame:
 def top_postcodes_by_respondents(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Postcodes ranked by distinct respondents, places 1 to ``k``, ties kept.
 
-    The k-th largest count is found with a distributed top-k (each partition keeps
-    k rows); only postcodes at or above it are ranked, in one small window.
+    Every partition keeps its own first ``k`` places before the ranking, so the one
+    task that ranks gets few rows.
     """
     summary = contact_plan.respondents_per_postcode(_contact(spark, folder))
-    top = summary.orderBy(F.col("total_DNIs").desc()).limit(k).agg(F.min("total_DNIs")).first()
-    if top is None or top[0] is None:
-        return summary.select("CP", "total_DNIs", F.lit(None).cast("int").alias("place")).limit(0)
-    head = summary.where(F.col("total_DNIs") >= top[0])
     place = F.rank().over(Window.orderBy(F.col("total_DNIs").desc()))
-    return head.select("CP", "total_DNIs", place.cast("int").alias("place")).where(F.col("place") <= k)
+    return summary.select("CP", "total_DNIs", place.alias("place")).where(F.col("place") <= k)
 
 
 def approx_respondents_per_postcode(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -228,13 +226,17 @@ def approx_respondents_per_postcode(spark: SparkSession, folder: str, rsd: float
     return rows.groupBy("CP").agg(F.approx_count_distinct("dni", rsd).cast("double").alias("est_DNIs"))
 
 
-def approx_answer_respondents(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct respondents per postcode and answer."""
+def approx_answer_respondents(spark: SparkSession, folder: str, log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct respondents per postcode and answer.
+
+    The sketches start small and grow with what they count, so the many pairs with few
+    respondents cost little. 2^14 buckets give a standard error of under 1 %.
+    """
     rows = contact_plan.with_postcode(_contact(spark, folder)).where(
         F.col("CP").isNotNull() & F.col("funnel_q").isNotNull()
     )
     return rows.groupBy("CP", F.col("funnel_q").alias("answer")).agg(
-        F.approx_count_distinct("dni", rsd).cast("double").alias("est_respondents")
+        F.hll_sketch_estimate(F.hll_sketch_agg("dni", log_buckets)).cast("double").alias("est_respondents")
     )
 
 
@@ -293,7 +295,7 @@ def income_imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_income_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate 10th, 50th and 90th income percentiles per municipality-year."""
-    rows = income_plan.parsed_rows(_income(spark, folder).where(F.col("periodo").isNotNull()))
+    rows = income_plan.parsed_rows(_income(spark, folder).where(F.col("periodo").isNotNull()), infinity=True)
     rows = rows.where(F.col("Municipios").isNotNull() & F.col("CP").isNotNull() & F.col("total").isNotNull())
     q = F.percentile_approx("total", [0.1, 0.5, 0.9], accuracy)
     per = rows.groupBy("Municipios", "CP", "Periodo").agg(q.alias("q"), F.count(F.lit(1)).alias("n_values"))
@@ -332,7 +334,7 @@ def _crime_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def crime_long_format(spark: SparkSession, folder: str) -> DataFrame:
     """One row per report data line, category and year with the count."""
-    return _crime_long(spark, folder).drop("measure_column")
+    return _crime_long(spark, folder).drop("measure_column", "label")
 
 
 def crime_change_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,10 +393,13 @@ def enriched_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     return joins.enriched_municipalities(income, crime, contact)
 
 
-def enriched_municipalities_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The flagship written as a headed comma-separated folder and read back typed."""
+def enriched_municipalities_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The flagship written as headed comma-separated files under ``out`` and read back typed.
+
+    A rerun with the same ``out`` replaces the export. Without ``out`` a new folder is made.
+    """
     table = enriched_municipalities(spark, folder)
-    out = work_path(spark, "enriched_export")
+    out = out or work_path(spark, "enriched_export")
     write_headed_csv(table, out)
     return read_headed_csv(spark, out, table.schema)
 
@@ -442,8 +447,31 @@ def income_crime_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crime_rate_by_income(spark: SparkSession, folder: str, bands: int = 5) -> DataFrame:
-    """Offences per municipality and per contact respondent by income band and year."""
-    return crime_by_income_band(enriched_municipalities_by_year(spark, folder), bands)
+    """Offences per thousand inhabitants by income band and year."""
+    income, per_year = _build_together(spark, folder, income_summary, crime_rate_per_inhabitant)
+    return rates.rate_by_income_band(income, per_year, bands)
+
+
+def crime_rate_per_inhabitant(spark: SparkSession, folder: str) -> DataFrame:
+    """Offences per thousand inhabitants per municipality and year."""
+    return rates.crime_rate(_crime_long(spark, folder), read_table(spark, folder, POPULATION))
+
+
+def crime_rate_by_property_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Crime rate where the respondents of each funnel answer live, per year."""
+    per_year = crime_rate_per_inhabitant(spark, folder)
+    return rates.rate_by_property_type(answer_respondents_long(spark, folder), per_year, read_table(spark, folder, POPULATION))
+
+
+def expected_crime_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Crime rate per municipality-year, and the rate expected from its income and property types."""
+    income, per_year = _build_together(spark, folder, income_summary, crime_rate_per_inhabitant)
+    return rates.expected_rates(income, per_year, answer_shares_by_postcode(spark, folder))
+
+
+def municipality_name_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipal codes of every crime report name, despite case, lost accents or a prefix."""
+    return name_crosswalk(crime_table(spark, folder), split_income_code_name(spark, folder))
 
 
 # ---------------------------------------------------------------- profiles and merges

@@ -15,6 +15,9 @@ from pyspark.sql.types import StringType
 from comarca.functions.text import is_token
 
 
+MAX_KEY = 32
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column of ``df``: n_rows, n_null, n_token, n_distinct, max_chars."""
     fields = df.schema.fields
@@ -31,14 +34,19 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         )
     ).alias("c")
     pairs = df.select(cells).select("c.*")
-    per_value = pairs.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
-    text = F.col("is_text")
+    # Long texts are told apart by a digest, so that only short keys are shuffled.
+    text, size = F.col("is_text"), F.length("value")
+    short = F.when(size <= MAX_KEY, F.col("value"))
+    digest = F.when(size > MAX_KEY, F.unhex(F.sha2("value", 256)))
+    per_value = pairs.groupBy("column_name", "is_text", short.alias("value"), digest.alias("digest")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(size).alias("size")
+    )
     per_column = per_value.groupBy("column_name").agg(
         F.sum("n").alias("n_rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
+        F.sum(F.when(F.col("size").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
         F.sum(F.when(text & is_token("value"), F.col("n")).otherwise(0)).alias("n_token"),
-        F.count("value").alias("n_distinct"),
-        F.max(F.when(text, F.length("value"))).alias("max_chars"),
+        F.count("size").alias("n_distinct"),
+        F.max(F.when(text, F.col("size"))).alias("max_chars"),
     )
     return per_column.select(
         F.lit(table_name).alias("table_name"),

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from comarca.functions.labels import clean_session_id, is_postcode
 from comarca.functions.text import answer_column_name, only_whitespace, utrim
-from comarca.operators.columns import drop_empty_columns
 from comarca.operators.dedupe import distinct_lines, keep_first
 from comarca.operators.pivot import discover_values, pivot_counts
 
 KEY_COLUMNS = ("dni", "cp", "funnel_q")
-REQUIRED = ("session_id", "dni", "cp", "funnel_q")
+# Columns that the counts and their order need; the export's others are optional.
+USED_COLUMNS = ("source_file", "line_no", "session_id", "dni", "cp", "funnel_q", "answered_at", "loaded_at")
+# Up to so many answers get a flag each in one aggregate; more are counted in long form.
+MAX_FLAGS = 50
 
 
 def with_postcode(scanned: DataFrame) -> DataFrame:
@@ -30,13 +32,8 @@ def with_postcode(scanned: DataFrame) -> DataFrame:
 
 
 def _keyed_rows(scanned: DataFrame) -> DataFrame:
-    """(CP, dni, funnel_q) of rows with a postcode, after pruning empty columns.
-
-    All-empty export columns are pruned first; the columns the counts read are
-    kept by name, so that step cannot remove them.
-    """
-    pruned = drop_empty_columns(scanned.select(*REQUIRED), keep=REQUIRED)
-    rows = pruned.select(utrim("cp").alias("CP"), "dni", "funnel_q")
+    """(CP, dni, funnel_q) of rows with a postcode."""
+    rows = scanned.select(utrim("cp").alias("CP"), "dni", "funnel_q")
     return rows.where(F.col("CP").isNotNull())
 
 
@@ -94,6 +91,8 @@ def contact_summary(scanned: DataFrame, answers: Sequence[str] | None = None) ->
     doubles the shuffled rows, while the name discovery reads two short columns.
     """
     values = sorted(answers) if answers is not None else discover_answers(scanned)
+    if len(values) > MAX_FLAGS:
+        return summary_from_counts(respondents_per_postcode(scanned), answer_respondents(scanned), values)
     names = [answer_column_name(v) for v in values]
     lowered = [n.lower() for n in names]
     if len(set(lowered)) != len(lowered):
@@ -240,17 +239,15 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
     """(source_file, line_no) present in two or more rows, with whether all copies are equal.
 
     Keys that repeat are found from the two key columns alone; only the rows of
-    those keys are then compared in full, so wide free-text columns of lines that
-    occur once are never shuffled.
+    those keys are then counted and compared in full, so wide free-text columns of
+    lines that occur once are never shuffled.
     """
     keys = ["source_file", "line_no"]
-    repeated = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
+    repeated = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
     payload = [c for c in raw.columns if c not in keys]
     copies = raw.join(repeated.select(*keys), keys, "left_semi")
-    variants = copies.groupBy(*keys).agg(F.count_distinct(F.struct(*payload)).alias("_variants"))
-    return repeated.join(variants, keys).select(
-        *keys, "n_copies", (F.col("_variants") == 1).alias("identical")
-    )
+    variants = copies.groupBy(*keys, F.struct(*payload).alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    return variants.groupBy(*keys).agg(F.sum("n").alias("n_copies"), (F.count(F.lit(1)) == 1).alias("identical"))
 
 
 def monthly_answer_respondents(scanned: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ per AS (
   SELECT regexp_replace(Municipio, '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS Municipio, category,
     sum(n_offences) FILTER (WHERE year = 2019) AS c2019,
     sum(n_offences) FILTER (WHERE year = 2020) AS c2020
-  FROM long WHERE Municipio <> 'REGIÓN' GROUP BY 1, 2
+  FROM long WHERE regexp_replace(Municipio, '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') <> 'REGIÓN' GROUP BY 1, 2
 )
 SELECT Municipio, category, CAST(c2019 AS BIGINT) AS c2019, CAST(c2020 AS BIGINT) AS c2020,
   CAST(c2020 - c2019 AS BIGINT) AS change,

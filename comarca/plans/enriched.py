@@ -53,7 +53,8 @@ def crime_long(crime_with_lines: DataFrame, columns) -> DataFrame:
     """One row per data line and measure: category, year and the count ``n_offences``.
 
     ``columns`` is the report layout; categories use the descriptive measure names
-    (e.g. ``1.-Lesiones_leves``) without their final ``_<year>``.
+    (e.g. ``1.-Lesiones_leves``) without their final ``_<year>``. ``measure_column`` and
+    the raw ``label`` of the line are kept for checks.
     """
     measures = columns.measures()
     stack = F.explode(
@@ -68,7 +69,7 @@ def crime_long(crime_with_lines: DataFrame, columns) -> DataFrame:
             ]
         )
     ).alias("m")
-    long = crime_with_lines.select("source_file", "line_no", KEY_NAME, stack)
+    long = crime_with_lines.select("source_file", "line_no", "label", KEY_NAME, stack)
     measure = F.col("m.measure")
     return long.select(
         "source_file",
@@ -78,12 +79,13 @@ def crime_long(crime_with_lines: DataFrame, columns) -> DataFrame:
         F.regexp_extract(measure, r"_([^_]*)$", 1).try_cast("int").alias("year"),
         F.col("m.n_offences").alias("n_offences"),
         F.col("m.column").alias("measure_column"),
+        "label",
     )
 
 
 def crime_change(long: DataFrame, first_year: int = 2019, second_year: int = 2020) -> DataFrame:
     """Per (trimmed name, category): counts of two years, their change and percentage change."""
-    rows = long.where(F.col(KEY_NAME) != REGION_LABEL).withColumn(KEY_NAME, utrim(KEY_NAME))
+    rows = long.withColumn(KEY_NAME, utrim(KEY_NAME)).where(F.col(KEY_NAME) != REGION_LABEL)
 
     def year_sum(year: int):
         return F.sum(F.when(F.col("year") == year, F.col("n_offences")))
@@ -147,7 +149,7 @@ def unmatched_postcodes(contact: DataFrame, income: DataFrame) -> DataFrame:
     """Contact postcodes that no income row's trimmed code matches."""
     codes = income.select(utrim("CP").alias("CP")).where(F.col("CP").isNotNull())
     lost = contact.join(codes, "CP", "left_anti")
-    return lost.select("CP", "total_DNIs", F.col("CP").rlike(r"^[0-9]{5}$").alias("looks_like_code"))
+    return lost.select("CP", "total_DNIs", F.col("CP").rlike(r"^[0-9]{5}\z").alias("looks_like_code"))
 
 
 def duplicate_labels(crime_with_lines: DataFrame, measures: list[str]) -> DataFrame:
@@ -164,8 +166,12 @@ def duplicate_labels(crime_with_lines: DataFrame, measures: list[str]) -> DataFr
 
 
 def region_totals_check(long: DataFrame) -> DataFrame:
-    """Per file and measure: the region line's value against the sum of the other lines."""
-    is_region = F.col(KEY_NAME) == REGION_LABEL
+    """Per file and measure: the region line's value against the sum of the other lines.
+
+    The region line is the one whose raw label is the region's, so a municipality of
+    that name is not taken for it.
+    """
+    is_region = F.coalesce(F.col("label") == REGION_LABEL, F.lit(False))
     per = long.groupBy("source_file", F.col("measure_column").alias("measure")).agg(
         F.min_by(F.when(is_region, F.col("n_offences")), F.when(is_region, F.col("line_no"))).alias("region"),
         F.sum(F.when(~is_region, F.col("n_offences"))).alias("sum_lines"),

@@ -26,15 +26,18 @@ def filter_periods(scanned: DataFrame, periods: Sequence[int] = PERIODS) -> Data
     return scanned.where(F.col("periodo").isin(*periods))
 
 
-def parsed_rows(scanned: DataFrame) -> DataFrame:
-    """Row-level income values: Municipios, CP, Periodo, district, section, total."""
+def parsed_rows(scanned: DataFrame, infinity: bool = False) -> DataFrame:
+    """Row-level income values: Municipios, CP, Periodo, district, section, total.
+
+    ``infinity`` reads totals spelled ``inf`` as numbers; imputation takes them for missing.
+    """
     return scanned.select(
         municipal_name("municipios").alias("Municipios"),
         municipal_code("municipios").alias("CP"),
         F.col("periodo").alias("Periodo"),
         district_code("distritos").alias("district"),
         section_code("secciones").alias("section"),
-        parse_decimal("total").alias("total"),
+        parse_decimal("total", infinity).alias("total"),
     )
 
 
@@ -116,7 +119,7 @@ def median_reported_income(scanned: DataFrame) -> DataFrame:
 
 def income_by_district(scanned: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
     """Median reported income per (Municipios, CP, district, Periodo)."""
-    rows = parsed_rows(filter_periods(scanned, periods)).where(
+    rows = parsed_rows(filter_periods(scanned, periods), infinity=True).where(
         F.col("Municipios").isNotNull() & F.col("CP").isNotNull() & F.col("district").isNotNull()
     )
     keys = ["Municipios", "CP", "district", "Periodo"]

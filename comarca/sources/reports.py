@@ -233,12 +233,13 @@ def crime_table_with_lines(
     preamble: int = PREAMBLE,
     footer: int = FOOTER,
 ) -> DataFrame:
-    """The crime table keeping ``source_file`` and ``line_no`` for audits."""
+    """The crime table keeping ``source_file``, ``line_no`` and the raw ``label`` for audits."""
     columns = columns or report_columns(lines, preamble, footer)
     wide = scan_report(lines, columns, include_unnamed=False, preamble=preamble, footer=footer)
     return wide.select(
         "source_file",
         "line_no",
+        "label",
         strip_municipality_prefix("label").alias(KEY_NAME),
         *[F.col(safe) for _, _, safe in columns.measures()],
     )
@@ -254,4 +255,4 @@ def crime_table(
 
     The unnamed trailing column (a ';' ending every line) is dropped.
     """
-    return crime_table_with_lines(lines, columns, preamble, footer).drop("source_file", "line_no")
+    return crime_table_with_lines(lines, columns, preamble, footer).drop("source_file", "line_no", "label")

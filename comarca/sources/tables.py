@@ -1,4 +1,4 @@
-"""Readers for the three raw tables and their token-cleaned scans.
+"""Readers for the raw tables and their token-cleaned scans.
 
 The raw tables are Parquet, one folder of files per table; ``read_table`` names a
 table inside a folder. The ``scan_*`` functions apply the read rules that every
@@ -20,6 +20,7 @@ from comarca.functions.text import null_tokens
 CONTACT = "contact_answers"
 INCOME = "income_rows"
 CRIME = "crime_report_lines"
+POPULATION = "population"
 
 CONTACT_TEXT_COLUMNS = ("session_id", "dni", "cp", "funnel_q", "notes", "vacia")
 INCOME_TEXT_COLUMNS = ("municipios", "distritos", "secciones", "periodo", "total")
@@ -45,6 +46,7 @@ SCHEMAS = {
         ]
     ),
     INCOME: StructType(_text(*INCOME_TEXT_COLUMNS)),
+    POPULATION: StructType([*_text("codigo", "municipio"), StructField("periodo", LongType()), StructField("habitantes", LongType())]),
     CRIME: StructType(
         [StructField("source_file", StringType()), StructField("line_no", LongType()), StructField("raw", BinaryType())]
     ),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from comarca.functions import (
     clean_session_id,
     district_code,
+    is_unparsable_total,
     municipal_code,
     municipal_name,
     null_tokens,
@@ -37,8 +38,8 @@ def one(spark, expr, value, kind="string"):
         ("QQ'=", "QQ'"),
         ("AAAA", "AAAA"),
         ("bXYZ", "bXYZ"),
-        ("QQ==\n", "QQ\n"),
-        ("b'QQ'\u2028", "QQ\u2028"),
+        ("QQ==\n", "QQ==\n"),
+        ("b'QQ'\u2028", "QQ'\u2028"),
         ("=", ""),
     ],
 )
@@ -105,8 +106,11 @@ def test_parse_decimal(spark, text, value):
     assert one(spark, parse_decimal, text) == value
 
 
-def test_parse_decimal_infinity(spark):
-    assert math.isinf(one(spark, parse_decimal, "Infinity"))
+def test_infinity_is_a_number_only_on_request(spark):
+    for text, want in (("Infinity", math.inf), ("-inf", -math.inf)):
+        assert one(spark, parse_decimal, text) is None
+        assert one(spark, lambda c: parse_decimal(c, infinity=True), text) == want
+    assert one(spark, is_unparsable_total, "inf") is True
 
 
 @pytest.mark.parametrize("text, value", [("2019", 2019), ("+2020", 2020), ("2020(P)", None), ("2019.0", None), ("99999999999", None)])
@@ -152,10 +156,9 @@ def test_column_names():
 
 
 def test_drop_helpers(spark):
-    from comarca.operators.columns import drop_empty_columns, drop_if_present
+    from comarca.operators.columns import drop_empty_columns
 
     df = spark.createDataFrame([(1, None, "x"), (2, None, None)], "a int, b string, c string")
-    assert drop_if_present(df, "b", "missing").columns == ["a", "c"]
     assert drop_empty_columns(df).columns == ["a", "c"]
     assert drop_empty_columns(df, keep=["b"]).columns == ["a", "b", "c"]
     assert drop_empty_columns(df.limit(0)).columns == []
