@@ -9,7 +9,7 @@ executors, narrow the range until its distinct values fit a bounded slice.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -74,12 +74,15 @@ def exact_global_median(
     v = F.col("v")
     n = F.sum(weight) if weight else F.count(F.lit(1))
     values = df.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("v")).agg(n.cast("bigint").alias("n"))
+    # Mostly the distinct values fit the slice at once, and one job brings them all.
+    head = sorted(tuple(r) for r in values.limit(max_slice + 1).collect())
+    if len(head) <= max_slice:
+        total = sum(n for _, n in head)
+        return _middle(total, lambda rank: _pick(head, rank)) if total else None
     values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         low, high = F.sum(F.when(v == -math.inf, F.col("n"))), F.sum(F.when(v == math.inf, F.col("n")))
         total, below, above = (x or 0 for x in values.agg(F.sum("n"), low, high).first())
-        if not total:
-            return None
         finite = values.where((v > -math.inf) & (v < math.inf))
 
         def at(rank: int) -> float:
@@ -89,13 +92,26 @@ def exact_global_median(
                 return math.inf
             return _value_at(finite, rank - below, max_slice, buckets)
 
-        first = at((total + 1) // 2)
-        second = first if total % 2 else at(total // 2 + 1)
-        return first if first == second else first / 2 + second / 2
+        return _middle(total, at)
     finally:
         values.unpersist()
 
 
+def _middle(total: int, at: Callable[[int], float]) -> float:
+    """Mean of the one or two middle values, given the value at each rank."""
+    first, second = at((total + 1) // 2), at(total // 2 + 1)
+    return first if first == second else first / 2 + second / 2
+
+
+def _pick(rows: Sequence[tuple[float, int]], rank: int) -> float:
+    """The value at ``rank`` (from 1) of sorted (value, count) pairs."""
+    for value, count in rows:
+        if rank <= count:
+            return value
+        rank -= count
+    raise ValueError("the rank lies outside the values")
+
+
 def _value_at(values: DataFrame, rank: int, max_slice: int, buckets: int) -> float:
     """The value at ``rank`` (from 1) of finite values ``v`` that occur ``n`` times."""
     v = F.col("v")
@@ -115,9 +131,5 @@ def _value_at(values: DataFrame, rank: int, max_slice: int, buckets: int) -> flo
             if rank <= part["n"]:
                 break
             rank -= part["n"]
-    rows = values.where((v >= part["lo"]) & (v <= part["hi"])).orderBy("v").collect()
-    for row in rows:
-        if rank <= row["n"]:
-            return row["v"]
-        rank -= row["n"]
-    raise AssertionError("the rank lies outside the values")
+    rows = values.where((v >= part["lo"]) & (v <= part["hi"])).collect()
+    return _pick(sorted(tuple(r) for r in rows), rank)
