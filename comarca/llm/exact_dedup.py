@@ -48,9 +48,11 @@ def exact_duplicates(
     first = r.join(g, (F.col("r.hash") == F.col("g.hash")) & F.col("r.id").eqNullSafe(F.col("g.first")))
     first = first.groupBy("r.hash").agg(F.min("r.body").alias("first_body"))
     differing = rows.select("hash", "body").join(first, "hash").where("body != first_body")
-    collided = differing.select("hash", F.sha2("body", 256).alias("sha"), "body").repartition("hash", "sha").distinct()
-    # ``other`` is null but for texts that collide with a different one.
-    named = digests.join(collided.withColumnRenamed("body", "other"), ["hash", "sha"], "left")
+    collided = differing.select("hash", F.sha2("body", 256).alias("sha"), "body").repartition("hash", "sha").distinct().checkpoint()
+    # ``other`` is null but for texts that collide with a different one; mostly none does.
+    named = digests.withColumn("other", F.lit(None).cast("string"))
+    if not collided.isEmpty():
+        named = digests.join(collided.withColumnRenamed("body", "other"), ["hash", "sha"], "left")
     best = F.min(F.struct(-F.col("size"), F.col("id").isNull(), "id"))["id"]
     groups = named.groupBy("hash", "other").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
     a, b = named.alias("a"), groups.alias("b")
