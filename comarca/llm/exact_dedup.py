@@ -42,11 +42,11 @@ def exact_duplicates(
     # Sizes and digests are written once; texts are read again only for groups of several.
     digests = rows.select("id", "hash", F.sha2("body", 256).alias("sha"), F.coalesce(F.length("text"), F.lit(0)).alias("size")).checkpoint()
     several = digests.groupBy("hash").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-    # The first text of a group is found by hash and id, and the comparison deals out anew what
-    # differs: so copies of one text are spread over tasks, however many there are.
+    # The first text of a group is found by hash and id and written down, and the comparison deals
+    # out anew what differs: Spark can then split the copies of one text over tasks in both joins.
     r, g = rows.select("id", "hash", "body").alias("r"), several.alias("g")
     first = r.join(g, (F.col("r.hash") == F.col("g.hash")) & F.col("r.id").eqNullSafe(F.col("g.first")))
-    first = first.groupBy("r.hash").agg(F.min("r.body").alias("first_body"))
+    first = first.groupBy("r.hash").agg(F.min("r.body").alias("first_body")).checkpoint()
     differing = rows.select("hash", "body").join(first, "hash").where("body != first_body")
     collided = differing.select("hash", F.sha2("body", 256).alias("sha"), "body").repartition("hash", "sha").distinct().checkpoint()
     # ``other`` is null but for texts that collide with a different one; mostly none does.
