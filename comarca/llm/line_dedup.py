@@ -56,16 +56,15 @@ def drop_shared_lines(
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"))
     text, site = F.col("row")[text_col].cast("string"), F.col("row")[site_col].cast("string")
     row = row.withColumn("doc", F.struct(F.col("row")[id_col].isNull().alias("unnamed"), F.col("row")[id_col].alias("id"), key_of(text).alias("text")))
-    lines = row.select("doc", site.alias("site"), F.explode(F.split(text, "\n")).alias("line")).withColumn("line", F.trim("line"))
+    lines = row.select("doc", site.alias("site"), F.posexplode(F.split(text, "\n")).alias("at", "line")).withColumn("line", F.trim("line"))
     lines = lines.where("line != ''").withColumn("line", key_of(F.col("line")))
     shared = boilerplate_lines(lines, min_sites)
-    # Per document, the keys of the lines it loses: as many as it has lines at most.
-    lost = lines.select("doc", "line").join(shared, "line").where(F.col("doc") != F.col("first"))
-    lost = lost.groupBy("doc").agg(F.collect_set("line").alias("lost"))
+    # Per document, the places of the lines it loses: as many as it has lines at most.
+    lost = lines.select("doc", "at", "line").join(shared, "line").where(F.col("doc") != F.col("first"))
+    lost = lost.groupBy("doc").agg(F.collect_set("at").alias("lost"))
     joined = row.join(lost, "doc", "left").withColumn("parts", F.split(text, "\n"))
-    kept = F.when(F.col("lost").isNull(), F.col("parts")).otherwise(
-        F.filter("parts", lambda x: ~F.array_contains("lost", key_of(F.trim(x))))
-    )
+    left = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "lost")
+    kept = F.when(F.col("lost").isNull(), F.col("parts")).otherwise(F.transform(left, lambda at: F.get("parts", at)))
     joined = joined.withColumn("kept", kept)
     removed = F.coalesce(F.size("parts") - F.size("kept"), F.lit(0))
     columns = [F.array_join("kept", "\n").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in own]

@@ -83,3 +83,12 @@ def test_shared_lines_stay_in_one_document(spark):
         kept = [x for x in lines if len(spread.get(x, [])) < 6 or min(spread[x]) == site]
         assert got[site].text.split("\n") == kept
         assert got[site].n_lines_removed == len(lines) - len(kept)
+
+
+def test_lines_that_a_document_repeats(spark):
+    shared, own = "shared by all", "also shared"
+    texts = ["\n".join([shared, "", own, f" {shared} ", own, str(site)]) for site in range(4)]
+    docs = spark.createDataFrame([(i, t, f"site{i}") for i, t in enumerate(texts)], "doc_id int, text string, source string")
+    got = {r.doc_id: r.text for r in drop_shared_lines(docs, min_sites=4).collect()}
+    # Both lines stand on all sites: only the first document keeps them.
+    assert got == {0: texts[0], 1: "\n1", 2: "\n2", 3: "\n3"}
