@@ -60,6 +60,7 @@ class Vocabulary:
         self.pairs = np.append(table[:, 0], np.int64(1) << 62)
         self.merged = np.append(table[:, 1], 0)
         self.ranks = np.append(ranks[table[:, 1]], NONE)
+        self.pair_of = dict(zip(table[:, 0].tolist(), zip(self.ranks.tolist(), table[:, 1].tolist())))
         self.first_byte = next(i for i, p in enumerate(proto.pieces) if p.type == kind.BYTE)
         # A byte pair that no piece holds is a safe place to cut; never cut inside a character.
         self.joined = np.zeros((256, 256), bool)
@@ -139,9 +140,9 @@ def merge_long(vocab: Vocabulary, symbols: np.ndarray) -> np.ndarray:
             before[after[i]] = i
         for a, b in ((before[i], i), (i, after[i])):
             if a >= 0 and b < n:
-                r, m = vocab.look_up(np.array([word[a]]), np.array([word[b]]))
-                if r[0] < NONE:
-                    heapq.heappush(heap, (int(r[0]), a, word[a], word[b], int(m[0])))
+                found = vocab.pair_of.get(word[a] * vocab.width + word[b]) if word[a] >= 0 <= word[b] else None
+                if found:
+                    heapq.heappush(heap, (found[0], a, word[a], word[b], found[1]))
     return np.array([s for s in word if s is not None], np.int64)
 
 
