@@ -80,8 +80,8 @@ def train(
     """Fit the centroids on at most ``texts_per_language`` labelled texts of each language.
 
     The sample is the texts with the smallest hash of their id, so it does not depend on
-    the order of the rows. Rows with a null id, text or label are not used. Only trigram
-    counts of the sample reach the driver. Without a usable row the model has no language;
+    the order of the rows; of texts that share an id and label, the least is used. Rows with a
+    null id, text or label are not used. Only trigram counts of the sample reach the driver. Without a usable row the model has no language;
     more than ``MAX_LANGUAGES`` different labels are an error.
     """
     place = F.xxhash64("id")
@@ -96,6 +96,7 @@ def train(
     chosen = known.where(place <= bound).withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language)
     texts = labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(text_col).alias("text")).dropna()
     sample = texts.join(F.broadcast(chosen.select("id", "label")), ["id", "label"], "left_semi")
+    sample = sample.groupBy("id", "label").agg(F.min("text").alias("text"))
 
     def run(texts: pa.StringArray):
         parts = [trigram_counts(texts.slice(i, ROWS)) for i in range(0, len(texts), ROWS)]
