@@ -12,6 +12,13 @@ ALLOWED = [
     "nature-photos.example.com/birds/heron", "www.translation.example.org/en/dictionary", "chess-club.example.net/es/torneos",
     "archive.example.org/letters/1890", "www.weekly-review.example.com/books", "health-advice.example.org/en/sleep",
     "blog.woodwork.example.net/joints.html", "www.council.example.org/planning", "open-data.example.net/en/rainfall",
+    # Names of people, places and firms, which hold no telling word: one for each letter.
+    "www.abelmann.example.com", "brixworth.example.net", "blog.calderon.example.org", "m.dunmore.example.com", "elvico.example.net",
+    "www.fargate.example.org", "gruber.example.com", "m.holloway.example.net", "blog.iversen.example.org", "jankovic.example.com",
+    "www.kestrel.example.net", "lomax.example.org", "m.mirante.example.com", "blog.nordhaus.example.net", "okafor.example.org",
+    "www.pellegrini.example.com", "quimby.example.net", "m.rasmussen.example.org", "soriano.example.com", "www.takeda.example.net",
+    "blog.ulrich.example.org", "m.valente.example.com", "whitcombe.example.net", "xenakis.example.org", "www.yilmaz.example.com",
+    "zelenka.example.net",
 ]
 BLOCKED = [
     "www.cheap-pills.example.com/en/buy", "free-bets.example.com/bonus", "casino-jackpot.example.net/spin", "hot-singles.example.com/chat",
@@ -25,3 +32,5 @@ BLOCKED = [
     "cheap-cialis.example.net/pharmacy", "m.live-bets.example.com/de/1", "instant-loans.example.net/bad-credit",
     "seo-backlinks.example.com/buy-cheap", "discount-pharmacy-pills.example.com/en/2", "roulette-system.example.net/win",
 ]
+#: Paths of front pages and numbered pages, as likely on one kind of site as on the other.
+NEUTRAL_PATHS = ["", "/", "/index.html", "/en/12", "/de/345/", "/fr/6789.html"]
