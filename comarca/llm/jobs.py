@@ -44,11 +44,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document, or piece of a long one, in training sequences of 1024 tokens."""
-    return pack_documents(documents(spark, tables_dir))
-
-
-def pack_documents(docs: DataFrame) -> DataFrame:
-    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    pieces = packing.token_pieces(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comarca.llm.arrow import map_texts, take_ragged
-from comarca.session import ensure_checkpoint_dir
+from comarca.session import ensure_checkpoint_dir, work_path
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES_PER_TASK = 1 << 17
@@ -128,3 +128,20 @@ def pack(pieces: DataFrame, capacity: int = 1024, length_col: str = "length") ->
 
     order = [F.desc(length_col), *[F.col(f"`{c}`") for c in pieces.columns if c != length_col]]
     return pieces.repartition(tasks).sortWithinPartitions(*order).mapInArrow(run, schema)
+
+
+def training_sequences(
+    docs: DataFrame, rank_file: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Tokenise and pack whole texts: the columns of ``token_pieces``, with ``sequence_id`` and ``offset``.
+
+    The tokens are written once under the shared work folder; only lengths are packed, and
+    the places joined to the tokens. Defined for odd rows as the two steps are.
+    """
+    spark = docs.sparkSession
+    path = work_path(spark, "token_pieces")
+    pieces = token_pieces(docs, rank_file, capacity, end_id, id_col, text_col)
+    pieces.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    pieces = spark.read.parquet(path)
+    places = pack(pieces.select("row_number", "length"), capacity).drop("length")
+    return pieces.join(places, "row_number").drop("row_number")

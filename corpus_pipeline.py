@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.llm import language_id, line_dedup, pii, simhash
-from comarca.llm.jobs import documents, pack_documents
+from comarca.llm import language_id, line_dedup, packing, pii, simhash
+from comarca.llm.jobs import documents, tokenizer_file
 from comarca.session import work_path
 
 
@@ -50,8 +50,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the remaining documents in training sequences."""
-    return pack_documents(docs)
+    """Place the tokens of the remaining documents in training sequences."""
+    return packing.training_sequences(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table; returns the packed sequences."""
+    """All stages over the documents table; returns the packed sequences with their tokens."""
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
         path = work_path(spark, name)

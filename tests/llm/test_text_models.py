@@ -59,6 +59,18 @@ def test_packing_is_gapless_and_tight(spark):
         packing.pack(spark.createDataFrame([(101,)], "length int"), capacity=100).collect()
 
 
+def test_sequences_hold_the_tokens_of_every_text(odd_docs, tokenizer_dir):
+    rank_file = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
+    rows = packing.training_sequences(odd_docs, rank_file, capacity=64).collect()
+    want = packing.token_pieces(odd_docs, rank_file, capacity=64).collect()
+    assert sorted(map(str, (r[:5] for r in rows))) == sorted(map(str, (tuple(r) for r in want)))
+    ends = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0) and len(r.tokens) == 4 * r.length
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= 64
+
+
 def test_language_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
