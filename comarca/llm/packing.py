@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,17 +19,31 @@ from comarca.llm.arrow import map_texts, take_ragged
 from comarca.session import ensure_checkpoint_dir, work_path
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs of white space that would exhaust the stack of the split pattern.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{50000,}")
 PIECES_PER_TASK = 1 << 17
 
 
-@lru_cache(maxsize=2)
-def byte_bpe(rank_file: str):
+@lru_cache(maxsize=4)
+def byte_bpe(rank_file: str, split: str = SPLIT):
     """Encoder of a byte-level BPE vocabulary kept as ranks (base64 token and rank per line)."""
     import tiktoken
 
     with open(rank_file, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(text: str, rank_file: str) -> list[np.ndarray]:
+    """Ids of a text, in one or more arrays."""
+    encoder, ids, done = byte_bpe(rank_file), [], 0
+    for blank in LONG_BLANK.finditer(text):
+        # The pattern takes such a run as one part, but leaves its last character to what follows.
+        end = blank.end() - (blank.end() < len(text))
+        ids.append(encoder.encode_to_numpy(text[done : blank.start()], disallowed_special=()))
+        ids.append(byte_bpe(rank_file, r"(?s:.+)").encode_to_numpy(text[blank.start() : end], disallowed_special=()))
+        done = end
+    return [*ids, encoder.encode_to_numpy(text[done:], disallowed_special=())]
 
 
 def token_pieces(
@@ -44,10 +59,9 @@ def token_pieces(
     """
 
     def run(texts: pa.StringArray):
-        encoder = byte_bpe(rank_file)
         end = np.array([end_id], "<u4")
-        ids = [x for t in texts.to_pylist() for x in (encoder.encode_to_numpy(t or "", disallowed_special=()), end)]
-        total = np.array([len(a) + 1 for a in ids[::2]], np.int64)
+        ids = [[*encode(t or "", rank_file), end] for t in texts.to_pylist()]
+        total = np.array([sum(map(len, parts)) for parts in ids], np.int64)
         count = -(-total // capacity)
         rows = np.repeat(np.arange(len(total)), count)
         piece = take_ragged(np.zeros(len(total), np.int64), count)
@@ -55,7 +69,7 @@ def token_pieces(
         start = np.where(piece == 0, 0, head + (piece - 1) * capacity)
         length = np.where(piece == 0, head, capacity)
         offsets = np.concatenate([[0], np.cumsum(length * 4)]).astype(np.int32)
-        data = np.concatenate(ids).astype("<u4", copy=False)
+        data = np.concatenate([part for parts in ids for part in parts]).astype("<u4", copy=False)
         tokens = pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         return rows, [pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), tokens]
 

@@ -46,6 +46,15 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark, tokenizer_dir):
         assert [p.start for p in own] == [sum(q.length for q in own[:k]) for k in range(len(own))]
 
 
+def test_very_long_white_space_is_tokenised(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 60_000, "x \t" + "\x1c" * 60_000 + " \n" * 40_000 + "\x1c", " " * 50_000 + "1" + "\u3000" * 70_000):
+        ids = np.concatenate(packing.encode(text, os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_gapless_and_tight(spark):
     lengths = [1 + zlib.crc32(str(i).encode()) % 100 for i in range(5000)]
     rows = packing.pack(spark.createDataFrame([(n,) for n in lengths], "length int"), capacity=100).collect()
