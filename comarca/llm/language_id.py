@@ -22,6 +22,8 @@ from comarca.llm.arrow import flat, map_texts
 
 BUCKETS = 1 << 13
 MAX_LANGUAGES = 1000
+MAX_SAMPLE = 10_000  # texts of all languages together that a model is fitted on
+LEAST_TRIGRAMS = 8  # different ones; a shorter text is like nothing for want of letters alone
 ROWS = 256  # texts turned into dense vectors at a time
 LETTER = r"\p{L}"
 # ASCII characters that are no letters count as a space.
@@ -79,16 +81,19 @@ def train(
 ) -> LanguageModel:
     """Fit the centroids on at most ``texts_per_language`` labelled texts of each language.
 
+    With very many languages each has fewer, so that all together stay within ``MAX_SAMPLE``.
     The sample is the texts with the smallest hash of their id, so it does not depend on
     the order of the rows; of texts that share an id and label, the least is used. Rows with a
-    null id, text or label are not used. Only trigram counts of the sample reach the driver. Without a usable row the model has no language;
-    more than ``MAX_LANGUAGES`` different labels are an error.
+    null id, text or label are not used. Only trigram counts of the sample reach the driver.
+    Without a usable row the model has no language; more than ``MAX_LANGUAGES`` different
+    labels are an error.
     """
     place = F.xxhash64("id")
     known = labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
     sizes = known.groupBy("label").agg(F.count("*").alias("size")).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label_col} holds more than {MAX_LANGUAGES} different labels")
+    texts_per_language = min(texts_per_language, MAX_SAMPLE // max(len(sizes), 1))
     # Hashes are even, so those below this bound hold about twice the sample, however large the table.
     bounds = {r["label"]: 2.0**63 * (4 * texts_per_language / r["size"] - 1) for r in sizes}
     bound = F.create_map(*[F.lit(x) for pair in bounds.items() for x in pair])[F.col("label")] if bounds else F.lit(0.0)
@@ -124,24 +129,24 @@ def predict(
     Returns the id column, ``lang_pred``, ``score`` (cosine with the nearest centroid, 0
     to 1) and ``rejected``. A text that is null or has no letter is 'und' with score 0
     and is rejected, as is one whose score is below ``least_similarity``, which keeps its
-    nearest language. Equal similarities take the first language in order. Repeated rows
-    give repeated rows; other columns are not read.
+    nearest language. Texts with fewer than ``LEAST_TRIGRAMS`` different trigrams are not
+    rejected for their score. A model without a language calls every text 'und' and rejects
+    only those without a letter. Equal similarities take the first language in order.
+    Repeated rows give repeated rows; other columns are not read.
     """
+    trained = len(model.owner) > 0
 
     def run(texts: pa.StringArray):
-        languages, scores = [], []
+        languages, scores, rejected = [], [], []
         for start in range(0, len(texts), ROWS):
             part = texts.slice(start, ROWS)
             lettered = pc.fill_null(pc.match_substring_regex(part, LETTER), False).to_numpy(zero_copy_only=False)
-            if not len(model.owner):
-                lettered[:] = False
-                similar = np.zeros((len(part), 1), np.float32)
-            else:
-                similar = unit(trigram_counts(part) * model.idf) @ model.centroids.T
-            best = similar.argmax(1)
-            languages += [model.languages[model.owner[b]] if ok else "und" for b, ok in zip(best, lettered)]
+            counts = trigram_counts(part)
+            similar = unit(counts * model.idf) @ model.centroids.T if trained else np.zeros((len(part), 1), np.float32)
+            best, far = similar.argmax(1), similar.max(1) < least_similarity
+            rejected += (~lettered | (trained & far & (np.count_nonzero(counts, axis=1) >= LEAST_TRIGRAMS))).tolist()
+            languages += [model.languages[model.owner[b]] if ok and trained else "und" for b, ok in zip(best, lettered)]
             scores += np.where(lettered, np.clip(similar.max(1), 0, 1), 0).astype(float).tolist()
-        rejected = [s < least_similarity or lang == "und" for s, lang in zip(scores, languages)]
         return None, [pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())]
 
     fields = [

@@ -87,9 +87,12 @@ def test_language_of_held_out_documents(spark, data_root):
     found = language_id.predict(docs.where(held_out), model).join(docs, "doc_id")
     right, kept, total = found.agg(F.sum((F.col("lang") == F.col("lang_pred")).cast("int")), F.sum((~F.col("rejected")).cast("int")), F.count("*")).first()
     assert right >= 0.97 * total and kept == total
-    odd = spark.createDataFrame([(1, "12 34"), (2, None), (3, "你好世界"), (4, "")], "doc_id int, text string")
+    odd = spark.createDataFrame([(1, "12 34"), (2, None), (3, "你好世界"), (4, ""), (5, "A.")], "doc_id int, text string")
     rows = {r.doc_id: r for r in language_id.predict(odd, model).collect()}
-    assert all(r.rejected for r in rows.values())
+    assert [i for i, r in rows.items() if not r.rejected] == [5]  # too short to be far from every language
+    untrained = language_id.train(odd.withColumn("lang", F.lit(None).cast("string")))
+    rows = language_id.predict(odd, untrained).collect()
+    assert {r.lang_pred for r in rows} == {"und"} and sorted(r.doc_id for r in rows if not r.rejected) == [3, 5]
     assert [rows[i].lang_pred == "und" for i in (1, 2, 3, 4)] == [True, True, False, True]
 
 
