@@ -91,8 +91,8 @@ def test_language_of_held_out_documents(spark, data_root):
     rows = {r.doc_id: r for r in language_id.predict(odd, model).collect()}
     assert [i for i, r in rows.items() if not r.rejected] == [5]  # too short to be far from every language
     untrained = language_id.train(odd.withColumn("lang", F.lit(None).cast("string")))
-    rows = language_id.predict(odd, untrained).collect()
-    assert {r.lang_pred for r in rows} == {"und"} and sorted(r.doc_id for r in rows if not r.rejected) == [3, 5]
+    unknown = language_id.predict(odd, untrained).collect()
+    assert {r.lang_pred for r in unknown} == {"und"} and sorted(r.doc_id for r in unknown if not r.rejected) == [3, 5]
     assert [rows[i].lang_pred == "und" for i in (1, 2, 3, 4)] == [True, True, False, True]
 
 
