@@ -13,9 +13,11 @@ BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Largest share of a text's word characters inside n-grams that occur more than once, by n.
-REPEAT_LIMITS = {5: 0.6, 7: 0.55, 10: 0.5}
+#: Far below the half of the words that may stand in repeated 3-word windows, since whoever
+#: repeats a long n-gram repeats its windows too.
+REPEAT_LIMITS = {5: 0.15, 7: 0.13, 10: 0.1}
 #: Largest share of word characters on lines that repeat an earlier line.
-LINE_LIMIT = 0.5
+LINE_LIMIT = 0.2
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
