@@ -2,8 +2,8 @@
 
 A text becomes a normalised TF-IDF vector of hashed letter trigrams. Each language is
 described by a few centroids, found by clustering a sample of its texts; the language
-of the most similar centroid (by cosine) is the prediction, and a text that is far
-from every centroid is rejected.
+of the most similar centroid (by cosine) is the prediction, and a text that is much less
+similar than the sample's texts of that language, for its length, is rejected.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray
     owner: np.ndarray  # index into ``languages`` of each centroid
+    usual: np.ndarray  # per language, what ``usual_similarity`` returns
 
 
 def trigram_counts(texts: pa.StringArray) -> np.ndarray:
@@ -71,6 +72,21 @@ def cluster(vectors: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
     return centroids
 
 
+def usual_similarity(vectors: np.ndarray, sizes: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Median similarity of a language's texts with its centroids, as such and by the root of their size.
+
+    ``sizes`` are numbers of different trigrams. The similarity rises with their root until
+    a text is long. Each text is left out of its own centroid, or a small cluster would look
+    closer than it is; a language with a single text has 0.
+    """
+    own = np.eye(len(centroids), dtype=np.float32)[(vectors @ centroids.T).argmax(1)]
+    totals = own.T @ vectors
+    dots = vectors @ totals.T
+    norms = np.sqrt(np.maximum((totals**2).sum(1) - own * (2 * dots - 1), 1))
+    similar = np.maximum((dots - own) / norms, 0).max(1)
+    return np.array([np.median(similar), np.median(similar / np.sqrt(np.maximum(sizes, 1)))], np.float32)
+
+
 def train(
     labelled: DataFrame,
     texts_per_language: int = 300,
@@ -110,26 +126,28 @@ def train(
     sample = sample.select(F.struct("label", "id").alias("key"), "text")
     rows = map_texts(sample, "key", "text", run, [T.StructField("counts", T.BinaryType())]).collect()
     if not rows:
-        return LanguageModel([], np.ones(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), np.zeros(0, np.int64))
+        return LanguageModel([], np.ones(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), np.zeros(0, np.int64), np.zeros((0, 2), np.float32))
     rows.sort(key=lambda r: (r.key.label, str(r.key.id), r.counts))
     counts = np.stack([np.frombuffer(r.counts, np.float16) for r in rows]).astype(np.float32)
     labels = np.array([r.key.label for r in rows])
     idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
     vectors, languages = unit(counts * idf), sorted(set(labels.tolist()))
     groups = [cluster(vectors[labels == language], clusters) for language in languages]
+    sizes = np.count_nonzero(counts, axis=1)
+    usual = np.stack([usual_similarity(vectors[labels == x], sizes[labels == x], g) for x, g in zip(languages, groups)])
     owner = np.repeat(np.arange(len(languages)), [len(g) for g in groups])
-    return LanguageModel(languages, idf, np.vstack(groups), owner)
+    return LanguageModel(languages, idf, np.vstack(groups), owner, usual)
 
 
 def predict(
-    docs: DataFrame, model: LanguageModel, least_similarity: float = 0.04, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, least_share: float = 1 / 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Predict the language of every whole text.
 
     Returns the id column, ``lang_pred``, ``score`` (cosine with the nearest centroid, 0
     to 1) and ``rejected``. A text that is null or has no letter is 'und' with score 0
-    and is rejected, as is one whose score is below ``least_similarity``, which keeps its
-    nearest language. Texts with fewer than ``LEAST_TRIGRAMS`` different trigrams are not
+    and is rejected, as is one whose score is below ``least_share`` of what is usual for texts
+    of its length in its nearest language, which it keeps. Texts with fewer than ``LEAST_TRIGRAMS`` different trigrams are not
     rejected for their score. A model without a language calls every text 'und' and rejects
     only those without a letter. Equal similarities take the first language in order.
     Repeated rows give repeated rows; other columns are not read.
@@ -143,8 +161,13 @@ def predict(
             lettered = pc.fill_null(pc.match_substring_regex(part, LETTER), False).to_numpy(zero_copy_only=False)
             counts = trigram_counts(part)
             similar = unit(counts * model.idf) @ model.centroids.T if trained else np.zeros((len(part), 1), np.float32)
-            best, far = similar.argmax(1), similar.max(1) < least_similarity
-            rejected += (~lettered | (trained & far & (np.count_nonzero(counts, axis=1) >= LEAST_TRIGRAMS))).tolist()
+            best, sizes = similar.argmax(1), np.count_nonzero(counts, axis=1)
+            if trained:
+                top, by_root = model.usual[model.owner[best]].T
+                far = similar.max(1) < least_share * np.minimum(top, by_root * np.sqrt(sizes))
+                rejected += (~lettered | (far & (sizes >= LEAST_TRIGRAMS))).tolist()
+            else:
+                rejected += (~lettered).tolist()
             languages += [model.languages[model.owner[b]] if ok and trained else "und" for b, ok in zip(best, lettered)]
             scores += np.where(lettered, np.clip(similar.max(1), 0, 1), 0).astype(float).tolist()
         return None, [pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())]

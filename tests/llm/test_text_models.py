@@ -96,6 +96,19 @@ def test_language_of_held_out_documents(spark, data_root):
     assert [rows[i].lang_pred == "und" for i in (1, 2, 3, 4)] == [True, True, False, True]
 
 
+def test_long_texts_in_unlearned_languages_are_rejected(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    finnish = "Suomen kieli kuuluu itämerensuomalaisiin kieliin ja sitä puhutaan pääasiassa Suomessa. Monet oppivat sen vasta koulussa. "
+    turkish = "Türkçe dünyada yaygın olarak konuşulan dillerden biridir. Çocuklar okula başlamadan önce evde konuşmayı öğrenirler. "
+    english = "The committee published its report on the new railway line in the spring, and most of the residents were pleased with it. "
+    letters = " ".join(made_up_texts(1000, 8, "abcdefghijklmnopqrstuvwxyz", 10))
+    chinese = " ".join(made_up_texts(1000, 9, [chr(c) for c in range(0x4E00, 0x9FA5)], 5))
+    texts = [english, finnish, finnish * 20, turkish, letters, chinese]
+    odd = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = language_id.predict(odd, language_id.train(docs, texts_per_language=60)).collect()
+    assert [r.doc_id for r in rows if not r.rejected] == [0]
+
+
 def test_url_rules_and_classifier(spark):
     urls = [
         ("https://WWW.Example.org/es/1?x", "www.example.org", "/es/1", "example.org/es/", "block"),
