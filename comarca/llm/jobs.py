@@ -60,7 +60,7 @@ def subword_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sources share."""
+    """Every document without the lines that five or more sources share."""
     cleaned = line_dedup.drop_shared_lines(documents(spark, tables_dir))
     return cleaned.select("doc_id", "source", "text", "n_lines_removed")
 

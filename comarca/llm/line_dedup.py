@@ -37,7 +37,7 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 def drop_shared_lines(
     docs: DataFrame,
-    min_sites: int = 10,
+    min_sites: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
     site_col: str = "source",

@@ -92,3 +92,11 @@ def test_lines_that_a_document_repeats(spark):
     got = {r.doc_id: r.text for r in drop_shared_lines(docs, min_sites=4).collect()}
     # Both lines stand on all sites: only the first document keeps them.
     assert got == {0: texts[0], 1: "\n1", 2: "\n2", 3: "\n3"}
+
+
+def test_shared_passage_mostly_on_one_site(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    sites = ["large"] * 14 + [f"small{i}" for i in range(6)]
+    docs = spark.createDataFrame([(i, f"{passage}\n{i}", s) for i, s in enumerate(sites)], "doc_id int, text string, source string")
+    got = {r.doc_id: r.text for r in drop_shared_lines(docs).collect()}
+    assert got == {i: f"{passage}\n0" if i == 0 else str(i) for i in range(20)}
