@@ -32,8 +32,21 @@ DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"[ ().0-9-]*")
 USER = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+@[A-Za-z0-9.-]+")
+BEFORE_NUMBER = re.compile(r"(?: (?:number|no\.?|id))?[ :=#]{1,3}", re.IGNORECASE)
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
-NUMBER = re.compile(r"(?: (?:number|no\.?|id))?[ :=#]{1,3}([A-Z0-9][A-Z0-9-]{5,33})(?![A-Za-z0-9])")
+WORD_END = re.compile(r"(?<=[A-Za-z0-9])(?![A-Za-z0-9])")
+NUMBER = re.compile(r"[A-Z0-9][A-Z0-9-]{5,33}(?![A-Za-z0-9])")
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 ACCESS_KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 SECRET = re.compile(r"[\"']? ?[:=] ?[\"']?([A-Za-z0-9+/_.-]{8,})")
 
@@ -49,14 +62,36 @@ def valid_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
 
 
+def iban_end(text: str, start: int) -> int | None:
+    """End of the IBAN that begins at ``start``: the last word end that gives a valid one.
+
+    The characters that follow may look like more groups of it, so where the country is
+    known its length decides.
+    """
+    run = IBAN.match(text, start)
+    if run:
+        length = IBAN_LENGTHS.get(run[0][:2])
+        for end in reversed([m.end() for m in WORD_END.finditer(text, start, run.end() + 1) if m.end() <= run.end()]):
+            size = end - start - text.count(" ", start, end)
+            if size >= 15 and length in (None, size) and valid_iban(text[start:end]):
+                return end
+    return None
+
+
+def lower(text: str) -> str:
+    """The text in lower case, every character at its place."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+
+
 @lru_cache(maxsize=1)
 def anchors() -> ahocorasick.Automaton:
+    """Finds the anchors in lower-cased text."""
     found = ahocorasick.Automaton()
     for kind, words in {"at": "@", "plus": "+", "digit": "0123456789", "scheme": ["://"], "account": ACCOUNT_CUES, "secret": SECRET_CUES}.items():
         for word in words:
-            for form in {word, word.upper(), word.capitalize()}:
-                found.add_word(form, kind)
-    found.add_word(ACCESS_KEY_CUE, "access key")
+            found.add_word(word, kind)
+    found.add_word(ACCESS_KEY_CUE.lower(), "access key")
     found.make_automaton()
     return found
 
@@ -68,7 +103,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     """
     spans: list[tuple[str, int, int]] = []
     mail_from = dotted_to = card_to = phone_to = 0
-    for at, kind in anchors().iter(text):
+    for at, kind in anchors().iter(lower(text)):
         if kind == "digit":
             if at >= dotted_to:
                 run = DOTTED.match(text, at)
@@ -108,15 +143,17 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 start = at - 2 - (len(scheme) - len(scheme.rstrip("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+")))
                 spans.append(("url", start, user.end()))
         elif kind == "account":
-            iban = IBAN.match(text, at + 1 + (text[at + 1 : at + 2] in (" ", ":")) + (text[at + 1 : at + 3] == ": "))
-            number = NUMBER.match(text, at + 1)
-            if iban and valid_iban(iban[0]):
-                spans.append(("account", *iban.span()))
-            elif number and sum(c in "0123456789" for c in number[1]) >= 5:
-                spans.append(("account", *number.span(1)))
+            before = BEFORE_NUMBER.match(text, at + 1)
+            start = before.end() if before else at + 1
+            end = iban_end(text, start)
+            number = NUMBER.match(text, start) if before else None
+            if end:
+                spans.append(("account", start, end))
+            elif number and sum(c in "0123456789" for c in number[0]) >= 5:
+                spans.append(("account", *number.span()))
         elif kind == "access key":
             key = ACCESS_KEY.match(text, at + 1)
-            if key:
+            if key and text.startswith(ACCESS_KEY_CUE, at + 1 - len(ACCESS_KEY_CUE)):
                 spans.append(("secret", at + 1 - len(ACCESS_KEY_CUE), key.end()))
         else:
             value = SECRET.match(text, at + 1)
