@@ -9,6 +9,7 @@ from comarca.session import ensure_checkpoint_dir
 
 LOG_BUCKETS = 10  # HyperLogLog sketches of 1,024 buckets: a relative standard error of 3 %
 MARGIN = 0.15  # share around the threshold in which an estimate is not trusted
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def key_of(*columns: Column) -> Column:
@@ -44,7 +45,7 @@ def drop_shared_lines(
 ) -> DataFrame:
     """Remove lines found on ``min_sites`` or more sites from all documents but one.
 
-    Lines are compared without outer spaces; blank lines stay. The document with the
+    Lines are compared without outer white space; blank lines stay. The document with the
     smallest id (null last) keeps the line, so nothing disappears from the corpus.
     Returns the columns of ``docs`` with the shortened text, and ``n_lines_removed``
     (replaced where the input has it). A document may lose all its lines and is then
@@ -56,7 +57,7 @@ def drop_shared_lines(
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"))
     text, site = F.col("row")[text_col].cast("string"), F.col("row")[site_col].cast("string")
     row = row.withColumn("doc", F.struct(F.col("row")[id_col].isNull().alias("unnamed"), F.col("row")[id_col].alias("id"), key_of(text).alias("text")))
-    lines = row.select("doc", site.alias("site"), F.posexplode(F.split(text, "\n")).alias("at", "line")).withColumn("line", F.trim("line"))
+    lines = row.select("doc", site.alias("site"), F.posexplode(F.split(text, "\n")).alias("at", "line")).withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
     lines = lines.where("line != ''").withColumn("line", key_of(F.col("line")))
     shared = boilerplate_lines(lines, min_sites)
     # Per document, the places of the lines it loses: as many as it has lines at most.

@@ -100,3 +100,10 @@ def test_shared_passage_mostly_on_one_site(spark):
     docs = spark.createDataFrame([(i, f"{passage}\n{i}", s) for i, s in enumerate(sites)], "doc_id int, text string, source string")
     got = {r.doc_id: r.text for r in drop_shared_lines(docs).collect()}
     assert got == {i: f"{passage}\n0" if i == 0 else str(i) for i in range(20)}
+
+
+def test_lines_with_other_white_space_around_them(spark):
+    texts = ["shared\n\t\n0", "shared\r\n\t\n1", "\tshared\n\t\n2", "\u3000shared\u00a0\n\t\n3"]
+    docs = spark.createDataFrame([(i, t, f"site{i}") for i, t in enumerate(texts)], "doc_id int, text string, source string")
+    got = {r.doc_id: r.text for r in drop_shared_lines(docs, min_sites=4).collect()}
+    assert got == {0: texts[0], 1: "\t\n1", 2: "\t\n2", 3: "\t\n3"}
