@@ -1,7 +1,7 @@
 """One function per text job, taking ``(spark, tables_dir)``.
 
 ``documents.parquet`` holds doc_id, text, lang, source and n_chars; ``pages.parquet``
-holds page_id, url and html. Tokenizer files are read from the folder that the
+holds page_id, url and html; ``labels.parquet`` marks some documents as toxic (1) or not (0). Tokenizer files are read from the folder that the
 environment variable TOKENIZER_DIR names.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.llm import (
@@ -18,10 +18,12 @@ from comarca.llm import (
     license_scan,
     line_dedup,
     packing,
+    periodic_runs,
     pii,
     quality,
     sentencepiece,
     simhash,
+    toxicity,
     url_filter,
 )
 
@@ -101,3 +103,33 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of a document that is a licence notice."""
     return license_scan.license_notices(documents(spark, tables_dir))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of four fifths of them."""
+    docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with the most periods, and digests of all runs and of the collapsed text."""
+
+    def denser(best: Column, run: Column) -> Column:
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    runs = F.col("runs")
+    most = F.reduce(runs, F.lit(None).cast(periodic_runs.RUN), denser)
+    listed = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.periodic_runs(docs).withColumn("most", most)
+    return found.select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
