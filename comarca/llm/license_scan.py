@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -109,19 +110,45 @@ def passages(text: Column) -> Column:
     return bind(F.split(F.translate(text, "\x01\x02\x03", "   "), "\n"), cut)
 
 
+def telling_bigrams(templates: list[list[str]], low: float) -> list[str]:
+    """Bigrams of which every passage that matches a template holds one at least.
+
+    ``templates`` are lists of bigrams. A match holds at least the share ``low`` of its template's
+    t bigrams, say n, so it cannot miss any t - n + 1 of them. Those chosen for another template come
+    first, then the longest, which are the rarest as a rule.
+    """
+    chosen = set()
+    for pairs in sorted(templates, key=len):
+        spare = len(pairs) - math.ceil(len(pairs) * low - 1e-9) + 1
+        chosen.update(sorted(pairs, key=lambda p: (p not in chosen, -len(p), p))[:spare])
+    return sorted(chosen)
+
+
+def holds_any(text: Column, bigrams: list[str]) -> Column:
+    """Whether a text has one of the bigrams; most texts are settled by their single words."""
+    parts = [b.split() for b in bigrams]
+    uses = Counter(w for pair in parts for w in pair)
+    words = {max(pair, key=lambda w: (len(w), -uses[w], w)) for pair in parts}
+    word = F.arrays_overlap(F.split(F.lower(text), "[^a-z0-9]+"), F.array(*map(F.lit, sorted(words))))
+    return F.when(word, F.arrays_overlap(word_bigrams(text), F.array(*map(F.lit, bigrams)))).otherwise(False)
+
+
 def license_notices(
     docs: DataFrame,
     templates: dict[str, list[str]] = TEMPLATES,
     least_dice: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
+    search_all: bool = False,
 ) -> DataFrame:
     """Lines, sentences and paragraphs of whole texts that match a licence template.
 
     Sentences and paragraphs may run over several lines; a paragraph ends at a blank line.
     Such a passage matches when the Dice coefficient of its word bigrams and a template's reaches
     ``least_dice``. With t bigrams in the template, that needs between t * d / (2 - d) and
-    t * (2 - d) / d in the passage, so a template is compared only with those of such a size.
+    t * (2 - d) / d in the passage, so a template is compared only with those of such a size; and
+    only texts and passages with a bigram that no match can miss are compared at all
+    (``search_all`` compares every one, with the same result). Templates of one word match nothing.
 
     Returns the id column, ``line_no`` (from 1) where the passage begins, ``license`` (the
     most similar; ties take the first name in order), ``dice`` and ``line``, the passage. Of
@@ -135,6 +162,8 @@ def license_notices(
         for notice in notices:
             w = words(notice)
             pairs = sorted({f"{a} {b}" for a, b in zip(w, w[1:])})
+            if not pairs:
+                continue
             sizes = math.ceil(len(pairs) * low - 1e-9), math.floor(len(pairs) * high + 1e-9)
             known.append((name, pairs, sizes))
             fewest = min(fewest, sizes[0])
@@ -165,9 +194,18 @@ def license_notices(
 
         return F.filter(found, new)
 
+    text, telling = F.col(text_col).cast("string"), telling_bigrams([pairs for _, pairs, _ in known], low)
+    if not search_all:
+        docs = docs.where(holds_any(text, telling))
+
+    def compare(bigrams: Column) -> Column:
+        if search_all:
+            return best(bigrams)
+        return F.when(F.arrays_overlap(bigrams, F.array(*map(F.lit, telling))), best(bigrams))
+
     # A passage of b bigrams has b + 1 words and b separators at least, after a mark of three characters or more.
-    fit = F.filter(passages(F.col(text_col).cast("string")), lambda p: F.length(p) >= 2 * fewest + 4)
-    judged = F.transform(fit, lambda p: F.struct(bind(word_bigrams(F.regexp_replace(p, MARK, "")), best).alias("best"), p.alias("passage")))
+    fit = F.filter(passages(text), lambda p: F.length(p) >= 2 * fewest + 4)
+    judged = F.transform(fit, lambda p: F.struct(bind(word_bigrams(F.regexp_replace(p, MARK, "")), compare).alias("best"), p.alias("passage")))
     found = F.transform(F.filter(judged, lambda x: x["best"]["dice"] >= least_dice), place)
     matched = docs.select(F.col(id_col), F.explode_outer(bind(bind(F.array_sort(found), innermost), closest)).alias("best"))
     # A plain explode would have the optimiser put the whole search in a filter before it as well.
