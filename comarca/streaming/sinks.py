@@ -6,11 +6,6 @@ committed attempts, one per batch, so a batch replayed after a failure (same id,
 same rows) is never counted twice, an interrupted write is never seen, and no file
 is ever deleted. ``latest`` gives the newest committed row per key, which turns the
 log of updates into an upserted table.
-
-``compact`` bounds what readers scan as the log grows: it writes the newest row
-per key up to the last committed batch as a snapshot, with its own commit marker.
-Readers start from the newest committed snapshot and add only later batches; the
-older folders stay in place but are no longer read.
 """
 
 from __future__ import annotations
@@ -31,8 +26,6 @@ class CommittedLog:
         self.path = path
         self.data = os.path.join(path, "data")
         self.commits = os.path.join(path, "commits")
-        self.snapshots = os.path.join(path, "snapshots")
-        self.snapshot_commits = os.path.join(path, "snapshot_commits")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
@@ -42,55 +35,15 @@ class CommittedLog:
             os.path.join(self.commits, f"batch={batch_id}", f"attempt={attempt}")
         )
 
-    def _snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
-        """(last batch covered, attempt) of the newest committed snapshot, if any."""
-        try:
-            marks = spark.read.parquet(self.snapshot_commits).select("upto", "attempt")
-        except AnalysisException:
-            return None
-        newest = marks.groupBy("upto").agg(F.min("attempt").alias("attempt")).orderBy(F.col("upto").desc()).first()
-        return (int(newest["upto"]), newest["attempt"]) if newest else None
-
-    def _committed(self, spark: SparkSession) -> DataFrame | None:
+    def rows(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All committed rows with their ``batch`` id (empty with ``schema`` if none)."""
         try:
             commits = spark.read.parquet(self.commits).select("batch", "attempt")
             data = spark.read.parquet(self.data)
         except AnalysisException:
-            return None
-        chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        committed = data.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
-        snapshot = self._snapshot(spark)
-        if snapshot is None:
-            return committed
-        upto, attempt = snapshot
-        base = spark.read.parquet(os.path.join(self.snapshots, f"upto={upto}", f"attempt={attempt}"))
-        base = base.withColumn("batch", F.lit(upto).cast(committed.schema["batch"].dataType))
-        return base.unionByName(committed.where(F.col("batch") > upto))
-
-    def rows(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All committed rows with their ``batch`` id (empty with ``schema`` if none).
-
-        After a compaction, rows up to the snapshot are its rows (one per key).
-        """
-        committed = self._committed(spark)
-        if committed is None:
             return spark.createDataFrame([], f"{schema}, batch long")
-        return committed
-
-    def compact(self, spark: SparkSession, keys: Sequence[str], schema: str) -> int | None:
-        """Snapshot the newest row per key up to the last committed batch; return that batch."""
-        rows = self.rows(spark, schema)
-        last = rows.agg(F.max("batch")).first()[0]
-        if last is None:
-            return None
-        snapshot = self.latest(spark, keys, schema)
-        attempt = uuid.uuid4().hex
-        snapshot.write.mode("errorifexists").parquet(os.path.join(self.snapshots, f"upto={last}", f"attempt={attempt}"))
-        marker = spark.createDataFrame([(int(last), attempt)], "upto long, attempt string")
-        marker.coalesce(1).write.mode("errorifexists").parquet(
-            os.path.join(self.snapshot_commits, f"upto={last}", f"attempt={attempt}")
-        )
-        return int(last)
+        chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        return data.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
 
     def latest(self, spark: SparkSession, keys: Sequence[str], schema: str) -> DataFrame:
         """The newest committed row per key (nulls in keys compare equal)."""

@@ -166,16 +166,11 @@ def test_hourly_windows_follow_stored_hours_in_any_session_zone(spark, delivered
     assert ("28005", "2020-03-03 06:00:00") in got
 
 
-def test_compacted_log_reads_the_same(spark, scratch):
+def test_a_batch_written_twice_counts_once(spark, scratch):
     log = CommittedLog(os.path.join(scratch, "log"))
     schema = "k string, n long"
     log.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    log.write(spark.createDataFrame([("a", 2)], schema), 1)
-    before = sorted(tuple(r) for r in log.latest(spark, ["k"], schema).collect())
-    assert log.compact(spark, ["k"], schema) == 1
-    log.write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
-    log.write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
-    after = sorted(tuple(r) for r in log.latest(spark, ["k"], schema).collect())
-    assert before == [("a", 2), ("b", 1)]
-    assert after == [("a", 2), ("b", 5), ("c", 1)]
+    for _ in range(2):
+        log.write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 1)
+    assert sorted(tuple(r) for r in log.latest(spark, ["k"], schema).collect()) == [("a", 1), ("b", 5), ("c", 1)]
     assert log.rows(spark, schema).count() == 4
