@@ -34,6 +34,11 @@ WHITESPACE_CHARS = (
 ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖòóôõöÙÚÛÜùúûüÝýÿ"
 UNACCENTED = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOoooooUUUUuuuuYyy"
 
+# The same for every precomposed Latin letter: each with its base letter.
+_BASES = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, range(0xC0, 0x1F00))}
+LATIN_ACCENTED = "".join(c for c, base in _BASES.items() if base != c and base.isascii())
+LATIN_PLAIN = "".join(_BASES[c] for c in LATIN_ACCENTED)
+
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

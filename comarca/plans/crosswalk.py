@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.functions.text import ACCENTED, UNACCENTED, WS, utrim
+from comarca.functions.text import LATIN_ACCENTED, LATIN_PLAIN, WS, utrim
 from comarca.sources.reports import KEY_NAME, REGION_LABEL
 
 
 def folded(name: Column) -> Column:
     """The name in lower case, without diacritics, repeated white space or a report's line prefix."""
-    plain = F.regexp_replace(F.translate(name, ACCENTED, UNACCENTED), r"\p{M}", "")
+    plain = F.regexp_replace(F.translate(name, LATIN_ACCENTED, LATIN_PLAIN), r"\p{M}", "")
     return F.regexp_replace(F.regexp_replace(F.lower(plain), rf"{WS}+", " "), r"^- municipio de ", "")
 
 
