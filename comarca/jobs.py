@@ -396,7 +396,7 @@ def enriched_municipalities(spark: SparkSession, folder: str) -> DataFrame:
 def enriched_municipalities_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The flagship written as headed comma-separated files under ``out`` and read back typed.
 
-    A rerun with the same ``out`` replaces the export. Without ``out`` a new folder is made.
+    ``out`` must not exist yet; without it a new folder is made, so a rerun never adds to an earlier export.
     """
     table = enriched_municipalities(spark, folder)
     out = out or work_path(spark, "enriched_export")

@@ -6,33 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.functions.parsing import INTEGER_PATTERN
-from comarca.sources.reports import FOOTER, PREAMBLE, SEPARATOR, decode_lines, report_headers
+from comarca.sources.reports import HEADER_ROWS, STANDARD, ReportLayout, decode_lines, report_headers
 
-HEADER_END = PREAMBLE + 2
+HEADER_END = STANDARD.preamble + HEADER_ROWS
 
 
-def validate_reports(lines: DataFrame, preamble: int = PREAMBLE, footer: int = FOOTER) -> DataFrame:
+def validate_reports(lines: DataFrame, layout: ReportLayout = STANDARD) -> DataFrame:
     """One row per file: line counts, header agreement, bad field counts, unreadable counts.
 
     ``header_ok`` compares each file's derived column names with those of the first
     file in name order; only that one name list reaches the driver.
     """
-    header_end = preamble + 2
-    decoded = decode_lines(lines)
+    header_end = layout.preamble + HEADER_ROWS
+    decoded = decode_lines(lines, layout.encoding)
     per_file = decoded.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.max("line_no").alias("_last"),
-        F.max(F.when(F.col("line_no") == preamble + 1, F.size(F.split("line", SEPARATOR, -1)))).alias("_width"),
+        F.max(F.when(F.col("line_no") == layout.preamble + 1, F.size(layout.fields(F.col("line"))))).alias("_width"),
     )
-    headers = report_headers(lines, preamble).select("source_file", "names")
+    headers = report_headers(lines, layout).select("source_file", "names")
     first = headers.orderBy("source_file").select("names").limit(1).collect()
     first_names = F.array(*[F.lit(n) for n in first[0]["names"]]) if first else F.array()
     body = decoded.join(per_file.select("source_file", "_last", "_width"), "source_file").where(
         (F.col("line_no") > header_end)
-        & (F.col("line_no") <= F.col("_last") - footer)
+        & (F.col("line_no") <= F.col("_last") - layout.footer)
         & (F.length("line") > 0)
     )
-    fields = F.split("line", SEPARATOR, -1)
+    fields = layout.fields(F.col("line"))
     counts = F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))
     unreadable = F.size(F.filter(counts, lambda x: (x != "") & ~x.rlike(INTEGER_PATTERN)))
     per_body = body.groupBy("source_file").agg(

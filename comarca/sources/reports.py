@@ -1,8 +1,8 @@
 """Crime report files: trimming, two-row header naming and the typed wide table.
 
-A report arrives as lines (``source_file``, ``line_no``, ``raw`` bytes in
-ISO-8859-1). Each file has a preamble, a two-row header (category labels over
-period labels), ';'-separated data lines and a footer. Files are handled
+A report arrives as lines (``source_file``, ``line_no``, ``raw`` bytes). Each file has
+a preamble, a two-row header (category labels over period labels), separated data lines
+and a footer; ``ReportLayout`` says how long and in what form. Files are handled
 independently: per-file lengths come from an aggregate joined back (never a
 window over a whole file), and column names are derived from the header cells
 with Spark higher-order functions, so only the final list of names (bounded by the
@@ -11,7 +11,9 @@ header width) reaches the driver.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +22,39 @@ from comarca.functions.labels import strip_municipality_prefix
 from comarca.functions.parsing import parse_int
 from comarca.functions.text import ACCENTED, UNACCENTED, WS, utrim
 
-# Report layout: five preamble lines, two header rows, data, seven footer lines.
-PREAMBLE = 5
-FOOTER = 7
 HEADER_ROWS = 2
-SEPARATOR = ";"
-ENCODING = "ISO-8859-1"
+
+
+@dataclass(frozen=True)
+class ReportLayout:
+    """How a report file is written: lines around header and data, separator, encoding, quotes.
+
+    With ``quoted``, fields may stand between '"', which are doubled inside them.
+    """
+
+    preamble: int = 5
+    footer: int = 7
+    sep: str = ";"
+    encoding: str = "ISO-8859-1"
+    quoted: bool = False
+
+    def fields(self, line: Column) -> Column:
+        """The fields of a decoded line."""
+        if not self.quoted:
+            return F.split(line, re.escape(self.sep), -1)
+        # A separator counts where an even number of quotes follows.
+        parts = F.split(line, re.escape(self.sep) + '(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+        return F.transform(parts, lambda x: F.when(x.rlike('(?s)^".*"$'), F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+
+
+STANDARD = ReportLayout()
 
 # Label of the line holding each report's totals.
 REGION_LABEL = "REGIÓN"
 KEY_NAME = "Municipio"
 
 
-def decode_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
+def decode_lines(lines: DataFrame, encoding: str = STANDARD.encoding) -> DataFrame:
     """Add ``line``: the raw bytes decoded (ISO-8859-1 maps every byte to one character)."""
     return lines.withColumn("line", F.decode(F.col("raw"), encoding))
 
@@ -47,27 +69,27 @@ def with_file_length(lines: DataFrame) -> DataFrame:
     return lines.join(lengths, "source_file")
 
 
-def _body(lines: DataFrame, preamble: int, footer: int) -> DataFrame:
-    return with_file_length(decode_lines(lines)).where(
-        (F.col("line_no") > preamble) & (F.col("line_no") <= F.col("n_lines") - footer)
+def _body(lines: DataFrame, layout: ReportLayout) -> DataFrame:
+    return with_file_length(decode_lines(lines, layout.encoding)).where(
+        (F.col("line_no") > layout.preamble) & (F.col("line_no") <= F.col("n_lines") - layout.footer)
     )
 
 
-def trim_report_lines(lines: DataFrame, preamble: int = PREAMBLE, footer: int = FOOTER) -> DataFrame:
+def trim_report_lines(lines: DataFrame, layout: ReportLayout = STANDARD) -> DataFrame:
     """Header and data lines of every file: preamble, footer and empty lines removed.
 
     Blank lines count toward the preamble and footer. Lines are not split, trimmed
     or merged. Output: ``source_file``, ``line_no``, ``line``.
     """
-    body = _body(lines, preamble, footer)
+    body = _body(lines, layout)
     return body.where(F.length("line") > 0).select("source_file", "line_no", "line")
 
 
-def data_lines(lines: DataFrame, preamble: int = PREAMBLE, footer: int = FOOTER) -> DataFrame:
+def data_lines(lines: DataFrame, layout: ReportLayout = STANDARD) -> DataFrame:
     """Non-empty lines after the two header rows and before the footer, with ``fields``."""
-    body = _body(lines, preamble, footer)
-    body = body.where((F.col("line_no") > preamble + HEADER_ROWS) & (F.length("line") > 0))
-    return body.select("source_file", "line_no", "line", F.split("line", SEPARATOR, -1).alias("fields"))
+    body = _body(lines, layout)
+    body = body.where((F.col("line_no") > layout.preamble + HEADER_ROWS) & (F.length("line") > 0))
+    return body.select("source_file", "line_no", "line", layout.fields(F.col("line")).alias("fields"))
 
 
 def _measure_name(top: Column, second: Column) -> Column:
@@ -95,7 +117,7 @@ def safe_name_expr(name: Column) -> Column:
     return F.when(s.rlike(r"^[0-9]"), F.concat(F.lit("c"), s)).otherwise(s)
 
 
-def report_headers(lines: DataFrame, preamble: int = PREAMBLE) -> DataFrame:
+def report_headers(lines: DataFrame, layout: ReportLayout = STANDARD) -> DataFrame:
     """Per file, the header cells and derived column names as parallel arrays.
 
     Columns: ``source_file``, ``top_labels``, ``second_labels``, ``names`` (the
@@ -103,13 +125,14 @@ def report_headers(lines: DataFrame, preamble: int = PREAMBLE) -> DataFrame:
     column names used in tables, e.g. ``c1_Lesiones_leves_2019``). Index 0 is the
     label column, named ``Municipio``.
     """
-    decoded = decode_lines(lines.where(F.col("line_no").isin(preamble + 1, preamble + 2)))
+    first = layout.preamble + 1
+    decoded = decode_lines(lines.where(F.col("line_no").isin(first, first + 1)), layout.encoding)
     rows = decoded.groupBy("source_file").agg(
-        F.max(F.when(F.col("line_no") == preamble + 1, F.col("line"))).alias("top_line"),
-        F.max(F.when(F.col("line_no") == preamble + 2, F.col("line"))).alias("second_line"),
+        F.max(F.when(F.col("line_no") == first, F.col("line"))).alias("top_line"),
+        F.max(F.when(F.col("line_no") == first + 1, F.col("line"))).alias("second_line"),
     )
-    top = F.split(F.coalesce("top_line", F.lit("")), SEPARATOR, -1)
-    second = F.split(F.coalesce("second_line", F.lit("")), SEPARATOR, -1)
+    top = layout.fields(F.coalesce("top_line", F.lit("")))
+    second = layout.fields(F.coalesce("second_line", F.lit("")))
     # A top cell that is empty, or that a previous export tool already named
     # 'Unnamed...', belongs to the category on its left.
     rows = rows.select(
@@ -161,7 +184,7 @@ class ReportColumns:
 
 
 def report_columns(
-    lines: DataFrame, preamble: int = PREAMBLE, footer: int = FOOTER, strict: bool = True
+    lines: DataFrame, layout: ReportLayout = STANDARD, strict: bool = True
 ) -> ReportColumns:
     """The column layout shared by all files; raises when files disagree.
 
@@ -172,8 +195,8 @@ def report_columns(
     data line per file is found in the same job as the header names, and at most
     three distinct layouts are brought to the driver.
     """
-    headers = report_headers(lines, preamble)
-    widths = data_lines(lines, preamble, footer).groupBy("source_file").agg(F.max(F.size("fields")).alias("_widest"))
+    headers = report_headers(lines, layout)
+    widths = data_lines(lines, layout).groupBy("source_file").agg(F.max(F.size("fields")).alias("_widest"))
     unnamed = F.transform("second_labels", lambda s: s.startswith("Unnamed: "))
     overlong = F.coalesce(F.col("_widest") > F.size("names"), F.lit(False))
     layouts = (
@@ -185,18 +208,18 @@ def report_columns(
     )
     if not layouts:
         return ReportColumns((KEY_NAME,), (KEY_NAME,), (False,))
-    names = {tuple(layout["names"]) for layout in layouts}
+    names = {tuple(row["names"]) for row in layouts}
     if len(names) > 1:
         first, second = sorted(names)[:2]
         raise ValueError(f"crime report files yield different column names: {list(first)} vs {list(second)}")
-    if strict and any(layout["overlong"] for layout in layouts):
+    if strict and any(row["overlong"] for row in layouts):
         raise ValueError("crime report data lines have more fields than their header; run crime_report_validation")
-    layout = layouts[0]
-    safe = tuple(layout["safe_names"])
+    found = layouts[0]
+    safe = tuple(found["safe_names"])
     lowered = [s.lower() for s in safe]
     if len(set(lowered)) != len(lowered):
-        raise ValueError(f"crime report columns collide after naming: {list(layout['names'])}")
-    return ReportColumns(tuple(layout["names"]), safe, tuple(layout["unnamed"]))
+        raise ValueError(f"crime report columns collide after naming: {list(found['names'])}")
+    return ReportColumns(tuple(found["names"]), safe, tuple(found["unnamed"]))
 
 
 def count_cell(fields: Column, position: int) -> Column:
@@ -212,8 +235,7 @@ def scan_report(
     lines: DataFrame,
     columns: ReportColumns | None = None,
     include_unnamed: bool = True,
-    preamble: int = PREAMBLE,
-    footer: int = FOOTER,
+    layout: ReportLayout = STANDARD,
 ) -> DataFrame:
     """All report files as one typed wide table with raw labels.
 
@@ -221,8 +243,8 @@ def scan_report(
     bigint column per measure, named by its safe name. Duplicate lines and the
     region total lines stay rows.
     """
-    columns = columns or report_columns(lines, preamble, footer)
-    rows = data_lines(lines, preamble, footer)
+    columns = columns or report_columns(lines, layout)
+    rows = data_lines(lines, layout)
     measures = [count_cell(F.col("fields"), i).alias(safe) for i, _, safe in columns.measures(include_unnamed)]
     return rows.select("source_file", "line_no", F.try_element_at("fields", F.lit(1)).alias("label"), *measures)
 
@@ -230,12 +252,11 @@ def scan_report(
 def crime_table_with_lines(
     lines: DataFrame,
     columns: ReportColumns | None = None,
-    preamble: int = PREAMBLE,
-    footer: int = FOOTER,
+    layout: ReportLayout = STANDARD,
 ) -> DataFrame:
     """The crime table keeping ``source_file``, ``line_no`` and the raw ``label`` for audits."""
-    columns = columns or report_columns(lines, preamble, footer)
-    wide = scan_report(lines, columns, include_unnamed=False, preamble=preamble, footer=footer)
+    columns = columns or report_columns(lines, layout)
+    wide = scan_report(lines, columns, include_unnamed=False, layout=layout)
     return wide.select(
         "source_file",
         "line_no",
@@ -248,11 +269,23 @@ def crime_table_with_lines(
 def crime_table(
     lines: DataFrame,
     columns: ReportColumns | None = None,
-    preamble: int = PREAMBLE,
-    footer: int = FOOTER,
+    layout: ReportLayout = STANDARD,
 ) -> DataFrame:
     """One row per data line: ``Municipio`` (prefix removed) and the named counts.
 
     The unnamed trailing column (a ';' ending every line) is dropped.
     """
-    return crime_table_with_lines(lines, columns, preamble, footer).drop("source_file", "line_no", "label")
+    return crime_table_with_lines(lines, columns, layout).drop("source_file", "line_no", "label")
+
+
+def combined_crime_table(kinds: list[tuple[DataFrame, ReportLayout]]) -> DataFrame:
+    """One crime table from the lines of differently written report files, each kind with its layout.
+
+    All files must yield the same column names.
+    """
+    columns = [report_columns(lines, layout) for lines, layout in kinds]
+    found = sorted({c.safe_names for c in columns if len(c.names) > 1})
+    if len(found) > 1:
+        raise ValueError(f"crime report files yield different column names: {list(found[0])} vs {list(found[1])}")
+    tables = [crime_table(lines, own, layout) for (lines, layout), own in zip(kinds, columns) if len(own.names) > 1 or not found]
+    return reduce(DataFrame.unionByName, tables)

@@ -7,7 +7,7 @@ import pytest
 from comarca.plans.contact import contact_summary
 from comarca.plans.enriched import enriched_municipalities, join_contacts, join_income_crime
 from comarca.plans.income import impute_rows, income_summary
-from comarca.sources.reports import crime_table, report_columns, trim_report_lines
+from comarca.sources.reports import ReportLayout, crime_table, report_columns, trim_report_lines
 from comarca.sources.tables import scan_contact_answers, scan_income_rows
 from tests.builders import contact_rows, income_rows, report_lines
 
@@ -80,7 +80,7 @@ def test_minimal_report_footer_takes_the_only_data_line(spark):
 
 def test_minimal_report_without_footer(spark):
     lines = report_lines(spark, MINIMAL_REPORT)
-    table = crime_table(lines, footer=0)
+    table = crime_table(lines, layout=ReportLayout(footer=0))
     assert [tuple(r) for r in table.collect()] == [("Test Municipio", 10)]
 
 

@@ -177,11 +177,13 @@ def test_bad_report_files_are_listed(spark, tmp_path):
     assert got == [("a.csv", 21, 7, True, 0, 0), ("b.csv", 21, 7, False, 1, 2)]
 
 
-def test_second_export_replaces_the_first(spark, folder, tmp_path):
+def test_exports_hold_the_rows_once(spark, folder, tmp_path):
     out = str(tmp_path / "export")
     want = sorted(map(str, jobs.enriched_municipalities(spark, folder).collect()))
-    for _ in range(2):
-        assert sorted(map(str, jobs.enriched_municipalities_export(spark, folder, out).collect())) == want
+    assert sorted(map(str, jobs.enriched_municipalities_export(spark, folder, out).collect())) == want
+    with pytest.raises(Exception, match="already exists"):
+        jobs.enriched_municipalities_export(spark, folder, out)
+    assert spark.read.csv(out, header=True).count() == len(want)
 
 
 def test_more_than_a_thousand_answers(spark, tmp_path):
