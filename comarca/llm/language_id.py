@@ -1,6 +1,6 @@
 """Language identification by the nearest of several centroids per language.
 
-A text becomes a normalised TF-IDF vector of hashed letter trigrams. Each language is
+A text becomes a normalised TF-IDF vector of hashed trigrams of its UTF-8 bytes. Each language is
 described by a few centroids, found by clustering a sample of its texts; the language
 of the most similar centroid (by cosine) is the prediction, and a text that is much less
 similar than the sample's texts of that language, for its length, is rejected.
@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from comarca.llm.arrow import flat, map_texts
 
 BUCKETS = 1 << 13
-MAX_LANGUAGES = 1000
-MAX_SAMPLE = 10_000  # texts of all languages together that a model is fitted on
+MAX_LANGUAGES = 1000  # a model learns the most frequent ones
+MAX_SAMPLE = 6000  # texts of all languages together that a model is fitted on
 LEAST_TRIGRAMS = 8  # different ones; a shorter text is like nothing for want of letters alone
 ROWS = 256  # texts turned into dense vectors at a time
 LETTER = r"\p{L}"
@@ -101,14 +101,12 @@ def train(
     The sample is the texts with the smallest hash of their id, so it does not depend on
     the order of the rows; of texts that share an id and label, the least is used. Rows with a
     null id, text or label are not used. Only trigram counts of the sample reach the driver.
-    Without a usable row the model has no language; more than ``MAX_LANGUAGES`` different
-    labels are an error.
+    Without a usable row the model has no language; of more than ``MAX_LANGUAGES`` different
+    labels it learns the most frequent ones.
     """
     place = F.xxhash64("id")
     known = labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
-    sizes = known.groupBy("label").agg(F.count("*").alias("size")).limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{label_col} holds more than {MAX_LANGUAGES} different labels")
+    sizes = known.groupBy("label").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "label").limit(MAX_LANGUAGES).collect()
     texts_per_language = min(texts_per_language, MAX_SAMPLE // max(len(sizes), 1))
     # Hashes are even, so those below this bound hold about twice the sample, however large the table.
     bounds = {r["label"]: 2.0**63 * (4 * texts_per_language / r["size"] - 1) for r in sizes}

@@ -1,4 +1,45 @@
-"""Invented URLs (without scheme) that show a classifier ordinary and spam sites."""
+"""Invented URLs (without scheme) that show a classifier ordinary and unwanted sites."""
+
+#: Words in the names of sites that public filter lists block, by the usual categories.
+BLOCKED_WORDS = {
+    "adult": "adult sex porn xxx erotic nude cams escort fetish milf",
+    "gambling": "casino bets betting poker slots roulette jackpot lottery odds bingo",
+    "pharmacy": "pills pharmacy viagra cialis meds steroids diet tramadol rx detox",
+    "advertising": "ads adserver banner popup sponsor clicks promo affiliate doubleclick impressions",
+    "tracking": "track tracker pixel beacon telemetry fingerprint counter retarget metrics collect",
+    "spam": "spam seo backlinks bulkmail linkfarm traffic rank mailer autoposter doorway",
+    "phishing": "login verify secure-account update-billing signin wallet-recovery unlock confirm password suspended",
+    "malware": "crack keygen warez torrent serial hacktool loader trojan botnet exploit",
+    "money": "loans payday credit crypto doubler forex invest quick-cash rich profit",
+    "prizes": "free win winner prize claim giveaway gift lucky bonus reward",
+    "counterfeit": "replica fake cheap discount outlet knockoff copies knock-offs bags watches",
+}
+#: Words in the names of ordinary sites, by subject.
+ALLOWED_WORDS = {
+    "learning": "library university school college physics courses students science academy research",
+    "news": "news daily post weekly herald gazette times review tribune journal",
+    "home": "garden kitchen recipes woodwork knitting furniture paint pottery sewing baking",
+    "nature": "birds river forest mountain ocean weather astronomy plants island geology",
+    "culture": "museum theatre music cinema poetry history opera gallery literature archive",
+    "public": "council parliament police hospital court ministry census city region senate",
+    "travel": "railway hotels hiking maps portugal ferry airport camping bicycle tours",
+    "trade": "bookshop farm market bakery engineering insurance printing foundry logistics textiles",
+    "computing": "docs software code linux data compiler wiki forum network robotics",
+    "sport": "football chess rowing tennis marathon swimming club league stadium climbing",
+    "people": "family church village union youth seniors volunteers parents neighbours society",
+}
+
+
+def word_hosts(words: dict[str, str]) -> list[str]:
+    """Hosts from the words of each category: alone, and joined with the next, third and fourth one."""
+    hosts = []
+    for group in words.values():
+        group = group.split()
+        for i, word in enumerate(group):
+            names = [word, *[f"{word}-{group[(i + step) % len(group)]}" for step in (1, 3, 4)]]
+            hosts += [f"{('', 'www.', 'm.', 'blog.')[(i + k) % 4]}{name}.example.{('com', 'net', 'org')[(i + k) % 3]}" for k, name in enumerate(names)]
+    return hosts
+
 
 ALLOWED = [
     "www.city-library.example.org/en/catalogue", "news.daily-post.example.com/2021/04/elections",
@@ -21,7 +62,7 @@ ALLOWED = [
     "zelenka.example.net",
 ]
 BLOCKED = [
-    "www.cheap-pills.example.com/en/buy", "free-bets.example.com/bonus", "casino-jackpot.example.net/spin", "hot-singles.example.com/chat",
+    "casino-jackpot.example.net/spin", "hot-singles.example.com/chat",
     "m.win-big-money.example.net/now", "xxx-videos.example.com/free", "www.replica-watches.example.net/sale",
     "online-casino.example.org/en/slots", "viagra-discount.example.com/order", "free-prizes.example.net/claim",
     "adult-cams.example.com/live", "www.fast-payday-loans.example.com/apply", "betting-tips.example.net/sure-win",

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.llm.url_examples import ALLOWED, BLOCKED, NEUTRAL_PATHS
+from comarca.llm.url_examples import ALLOWED, ALLOWED_WORDS, BLOCKED, BLOCKED_WORDS, NEUTRAL_PATHS, word_hosts
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BUCKETS = 1 << 14
@@ -59,11 +59,11 @@ def train(labelled: DataFrame, strength: float = 0.01) -> PipelineModel:
 
 
 def example_urls(spark: SparkSession) -> DataFrame:
-    """The labelled table that comes with the library: invented URLs of ordinary and of spam sites.
+    """The labelled table that comes with the library: invented URLs of ordinary and of unwanted sites.
 
     Every site also comes with the same neutral paths, so that these tell nothing.
     """
-    labelled = [(u, 0) for u in ALLOWED] + [(u, 1) for u in BLOCKED]
+    labelled = [(u, 0) for u in [*ALLOWED, *word_hosts(ALLOWED_WORDS)]] + [(u, 1) for u in [*BLOCKED, *word_hosts(BLOCKED_WORDS)]]
     rows = [(f"https://{u}", label) for u, label in labelled]
     rows += [(f"https://{u.split('/')[0]}{path}", label) for u, label in labelled for path in NEUTRAL_PATHS]
     return spark.createDataFrame(rows, "url string, blocked int")

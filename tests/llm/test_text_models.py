@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -127,3 +130,64 @@ def test_url_rules_and_classifier(spark):
         assert (got[i].host, got[i].path, got[i].rule) == (host, path, rule)
         assert got[i].verdict == verdict or verdict is None
     assert url_filter.judge_urls(pages.limit(0), {}, url_filter.example_urls(spark)).count() == 0
+
+
+def plain_rule(url: str | None, rules: dict[str, str]) -> tuple[str, str, str | None]:
+    """Host, path and longest fitting rule, cut out character by character."""
+    rest = url.split("://", 1)[1] if url and "://" in url else ""
+    host = re.split("[/?#]", rest)[0]
+    path = re.split("[?#]", rest[len(host) :])[0]
+    host = "".join(c.lower() if c.isascii() else c for c in host)
+    fits = [r for r in rules for domain, start in [r.split("/", 1)] if f".{host}".endswith(f".{domain}") and path.startswith(f"/{start}")]
+    return host, path, max(fits, key=len, default=None)
+
+
+def test_url_rules_equal_a_plain_version(spark):
+    parts = ["http", "://", "www.", "a.", "Example", "example.org", ".org", ".com", "org", "com", "/", "/en/1", "/es/", "fr/", "?", "#", ":", "É", "\n", " "]
+    urls = [None, "", "://", *made_up_texts(3000, 13, parts, 9), *["http://" + u for u in made_up_texts(3000, 14, parts, 7)]]
+    rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow", "com/": "block"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    rows = url_filter.judge_urls(pages, rules, url_filter.example_urls(spark)).collect()
+    assert len(rows) == len(urls)
+    for r in rows:
+        want = plain_rule(urls[r.page_id], rules)
+        assert (r.host, r.path, r.rule) == want
+        assert r.verdict == (rules[r.rule] if r.rule else "block" if r.block_probability >= 0.5 else "allow")
+
+
+def test_unwanted_hosts_kept_out_of_training(spark):
+    host, path = url_filter.host_and_path(F.col("url"))
+    labelled = url_filter.example_urls(spark)
+    unseen = F.crc32(host) % 4 == 0
+    hosts = labelled.where(unseen).select(host.alias("host"), path.alias("path"), "blocked")
+    scored = url_filter.train(labelled.where(~unseen)).transform(url_filter.with_letters(hosts))
+    counts = {(r.blocked, int(r.prediction)): r["count"] for r in scored.groupBy("blocked", "prediction").count().collect()}
+    right = counts[1, 1]
+    assert right >= 0.9 * (right + counts.get((1, 0), 0)) and right >= 0.9 * (right + counts.get((0, 1), 0))
+
+
+def test_more_labels_than_a_model_learns(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 2)
+    rows = [(i, "the cat and the dog", "en") for i in range(5)] + [(i + 5, "el gato y el perro", "es") for i in range(4)] + [(9, "kissa ja koira", "fi")]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    assert model.languages == ["en", "es"]
+
+
+def test_bins_follow_the_sum_of_squares():
+    pick, bins = random.Random(6), packing.OpenBins(20)
+    gaps = []  # of all bins, as a plain version keeps them
+    for _ in range(800):
+        size = pick.randrange(1, 21)
+        costs = {}
+        for gap in {g for g in gaps if g >= size}:
+            after = Counter(g for g in gaps if g)
+            after[gap] -= 1
+            after[gap - size] += gap > size
+            costs[gap] = sum(n * n for n in after.values())
+        number, offset = bins.place(size)
+        if costs:
+            assert costs[gaps[number]] == min(costs.values()) and offset == 20 - gaps[number]
+            gaps[number] -= size
+        else:
+            assert (number, offset) == (len(gaps), 0)
+            gaps.append(20 - size)
