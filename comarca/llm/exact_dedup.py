@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from comarca.session import ensure_checkpoint_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+FILTER_BITS = 27  # a filter of hashes has 2 to this power bits, 16 MB at most
 
 
 def without_white_space(text: Column) -> Column:
@@ -20,6 +21,19 @@ def without_white_space(text: Column) -> Column:
     return text
 
 
+def maybe_among(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` is among ``hashes``, and a few others, found without a shuffle of ``rows``.
+
+    The hashes become a bitmap of fixed size, which every task gets.
+    """
+    place = F.xxhash64("hash").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = hashes.select(bucket.alias("bucket"), bit.alias("bit")).groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("bit") / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    found = rows.withColumn("bucket", bucket).withColumn("bit", bit).join(F.broadcast(marks), "bucket")
+    return found.where(F.floor(byte / F.pow(F.lit(2), F.col("bit") % 8)) % 2 == 1).select(rows.columns)
+
+
 def exact_duplicates(
     docs: DataFrame, content_hash: Callable[[Column], Column] = F.md5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -42,12 +56,13 @@ def exact_duplicates(
     # Sizes and digests are written once; texts are read again only for groups of several.
     digests = rows.select("id", "hash", F.sha2("body", 256).alias("sha"), F.coalesce(F.length("text"), F.lit(0)).alias("size")).checkpoint()
     several = digests.groupBy("hash").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
+    texts = maybe_among(rows.select("id", "hash", "body"), several)
     # The first text of a group is found by hash and id and written down, and the comparison deals
     # out anew what differs: Spark can then split the copies of one text over tasks in both joins.
-    r, g = rows.select("id", "hash", "body").alias("r"), several.alias("g")
+    r, g = texts.alias("r"), several.alias("g")
     first = r.join(g, (F.col("r.hash") == F.col("g.hash")) & F.col("r.id").eqNullSafe(F.col("g.first")))
     first = first.groupBy("r.hash").agg(F.min("r.body").alias("first_body")).checkpoint()
-    differing = rows.select("hash", "body").join(first, "hash").where("body != first_body")
+    differing = texts.select("hash", "body").join(first, "hash").where("body != first_body")
     collided = differing.select("hash", F.sha2("body", 256).alias("sha"), "body").repartition("hash", "sha").distinct().checkpoint()
     # ``other`` is null but for texts that collide with a different one; mostly none does.
     named = digests.withColumn("other", F.lit(None).cast("string"))
