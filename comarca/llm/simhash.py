@@ -9,6 +9,7 @@ by bit.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -23,6 +24,7 @@ from comarca.llm.components import connected_components
 from comarca.session import ensure_checkpoint_dir
 
 SEGMENTS = 32
+SEGMENT_BITS = 1.25  # how much a segment's count tells two texts apart, as measured on prose
 WINDOW = 1 << 16  # shingles hashed at a time, so long texts need no more memory
 LOW_BITS = 0x5555555555555555
 
@@ -68,23 +70,36 @@ def signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def cell_masks(max_bits: int) -> list[int]:
+def grid_blocks(fingerprints: int, max_bits: int) -> int:
+    """Blocks of segments for so many fingerprints: as few as keep most cells to a single one.
+
+    With more blocks a cell fixes more segments, so chance neighbours grow no faster than the corpus.
+    """
+    blocks, needed = max(2 * max_bits, 1), math.log2(max(fingerprints, 1))
+    while blocks < SEGMENTS and SEGMENT_BITS * SEGMENTS * (blocks - max_bits) / blocks < needed:
+        blocks += 1
+    return blocks
+
+
+def cell_masks(max_bits: int, blocks: int) -> list[int]:
     """Masks of the count vector that name a grid cell.
 
-    The segments form ``2 * max_bits`` blocks. Vectors within ``max_bits`` of each
-    other differ in at most that many blocks, so they agree in at least as many
-    others, and share a cell.
+    Vectors within ``max_bits`` of each other differ in at most that many of the blocks of
+    segments, so they agree in all others, and share a cell.
     """
-    blocks = max(2 * max_bits, 1)
     edges = [round(i * SEGMENTS / blocks) for i in range(blocks + 1)]
     masks = [sum(3 << (2 * s) for s in range(a, b)) for a, b in zip(edges, edges[1:])]
     return [signed(sum(c)) for c in combinations(masks, blocks - max_bits)]
 
 
-def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Pairs (``a`` < ``b``) of the distinct values in column ``bits`` that differ in at most ``max_bits`` bits."""
+def close_pairs(prints: DataFrame, max_bits: int = 3, blocks: int | None = None) -> DataFrame:
+    """Pairs (``a`` < ``b``) of the distinct values in column ``bits`` that differ in at most ``max_bits`` bits.
+
+    The result is the same for any number of ``blocks`` above ``max_bits``; it follows the number of values.
+    """
+    blocks = blocks or grid_blocks(prints.count(), max_bits)
     cells = prints.select("bits", segment_counts(F.col("bits")).alias("counts")).select(
-        "bits", "counts", F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in cell_masks(max_bits)])).alias("grid", "cell")
+        "bits", "counts", F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in cell_masks(max_bits, blocks)])).alias("grid", "cell")
     )
     left, right = cells.alias("l"), cells.alias("r")
     near = (

@@ -39,8 +39,14 @@ def test_close_pairs_are_all_pairs_within_three_bits(spark):
             values.add(v ^ sum(1 << b for b in pick.sample(range(64), bits)))
     values = sorted(v - (1 << 64) if v >> 63 else v for v in values)
     want = {(a, b) for i, a in enumerate(values) for b in values[i + 1 :] if ((a ^ b) & (2**64 - 1)).bit_count() <= 3}
-    got = close_pairs(spark.createDataFrame([(v,) for v in values], "bits long")).collect()
-    assert {(r.a, r.b) for r in got} == want and len(got) == len(want) > 100
+    for blocks in (None, 4, 6, 7, 10, 12):
+        got = close_pairs(spark.createDataFrame([(v,) for v in values], "bits long"), blocks=blocks).collect()
+        assert {(r.a, r.b) for r in got} == want and len(got) == len(want) > 100
+
+
+def test_more_fingerprints_get_a_finer_grid():
+    blocks = [simhash.grid_blocks(10**n, 3) for n in range(13)]
+    assert blocks == sorted(blocks) and blocks[0] == blocks[5] == 6 and 10 <= blocks[9] <= 14 and blocks[12] <= 32
 
 
 def test_components_of_chains_and_stars(spark):
