@@ -26,31 +26,46 @@ def with_columns(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFra
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are like no language of the corpus; name the language where it is missing."""
+    """Drop documents that are like no language of the corpus; name the language where it is missing.
+
+    Null and empty texts, and those without a letter, are in no language and go too. Repeated rows are
+    judged alike. Where no document has a language, none is dropped for being unlike one.
+    """
     model = language_id.train(docs)
     judged = language_id.predict(whole_rows(docs), model, id_col="row").where(~F.col("rejected"))
     return with_columns(judged, docs, lang=F.coalesce(F.col("row.lang"), F.col("lang_pred")))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that many sources share from all documents but one."""
+    """Drop lines that many sources share from all documents but one.
+
+    A null text stays null, and a document that loses all its lines stays with an empty text. Rows that repeat
+    an id and text keep the same lines.
+    """
     cleaned = line_dedup.drop_shared_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
+    """Keep one document of each near-duplicate group, the one with the smallest id.
+
+    Null, empty and blank texts form a group of their own. Of repeated rows one stays; a null id stays
+    only in a group without any other.
+    """
     return simhash.keep_one(docs)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind."""
+    """Replace personal data by the name of its kind; null texts stay null, and every row stays."""
     clean = pii.personal_data(whole_rows(docs), id_col="row")
     return with_columns(clean, docs, text=F.col("redacted"), n_chars=F.length("redacted").cast("long"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of the remaining documents in training sequences."""
+    """Place the tokens of the remaining documents in training sequences.
+
+    Null and empty texts are an end token alone; repeated rows are packed each.
+    """
     return packing.training_sequences(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
