@@ -24,6 +24,7 @@ from comarca.operators.stats import grouped_correlation, grouped_least_squares
 from comarca.plans import contact as contact_plan
 from comarca.plans import enriched as joins
 from comarca.plans import income as income_plan
+from comarca.plans import journeys
 from comarca.plans import population as rates
 from comarca.plans.crosswalk import name_crosswalk
 from comarca.plans.exports import read_headed_csv, write_headed_csv
@@ -250,6 +251,23 @@ def answer_shares_by_postcode(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("CP", "answer", "respondents", "total_DNIs", share.cast("double").alias("share"))
 
 
+def repaired_contact_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers without a usable postcode get the last one that their person gave before."""
+    return journeys.repaired_postcodes(_contact(spark, folder))
+
+
+def frequent_answer_paths(spark: SparkSession, folder: str, least_share: float = 0.01) -> DataFrame:
+    """Orders of answers that many sessions share."""
+    return journeys.frequent_paths(_contact(spark, folder), least_share)
+
+
+def year_to_date_respondents(spark: SparkSession, folder: str) -> DataFrame:
+    """People reached per postcode in each month and since January, from stored monthly sketches."""
+    stored = work_path(spark, "monthly_respondents")
+    journeys.monthly_sketches(_contact(spark, folder)).write.parquet(stored)
+    return journeys.year_to_date(spark.read.parquet(stored))
+
+
 def contact_answers_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Route contact lines to a clean and a quarantine table; return the quarantine rows."""
     clean, bad = contact_plan.split_quarantine(_contact(spark, folder))
@@ -283,6 +301,11 @@ def median_reported_income(spark: SparkSession, folder: str) -> DataFrame:
     return income_plan.median_reported_income(_income(spark, folder))
 
 
+def income_unit_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Income values far out of scale with their municipality."""
+    return income_plan.unit_errors(_income(spark, folder))
+
+
 def income_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Median reported income per municipality, district and year."""
     return income_plan.income_by_district(_income_of_periods(spark, folder))
@@ -457,6 +480,23 @@ def crime_rate_per_inhabitant(spark: SparkSession, folder: str) -> DataFrame:
     return rates.crime_rate(_crime_long(spark, folder), read_table(spark, folder, POPULATION))
 
 
+def annual_crime_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly offences per thousand inhabitants, whatever months the reports cover."""
+    headers = reports.report_headers(_lines(spark, folder))
+    return rates.annual_crime_rate(_crime_long(spark, folder), headers, read_table(spark, folder, POPULATION))
+
+
+def crime_rate_uncertainty_by_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean yearly crime rate of poorer, middle and richer municipalities, with 95% intervals."""
+    income, per_year = _build_together(spark, folder, income_summary, annual_crime_rates)
+    return rates.rate_uncertainty(income, per_year)
+
+
+def crime_trend_by_population_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Offences per thousand inhabitants by size class of municipality and year."""
+    return rates.rate_by_size(crime_rate_per_inhabitant(spark, folder))
+
+
 def crime_rate_by_property_type(spark: SparkSession, folder: str) -> DataFrame:
     """Crime rate where the respondents of each funnel answer live, per year."""
     per_year = crime_rate_per_inhabitant(spark, folder)

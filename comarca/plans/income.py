@@ -182,3 +182,26 @@ def income_change(summary: DataFrame, first_year: int = 2019, second_year: int =
     change = F.col("income_2020") - F.col("income_2019")
     pct = F.when(F.col("income_2019") != 0, 100.0 * change / F.col("income_2019"))
     return per.select("Municipios", "CP", "income_2019", "income_2020", change.alias("change"), pct.alias("pct_change"))
+
+
+def unit_errors(scanned: DataFrame, factor: float = 100.0) -> DataFrame:
+    """Income rows at least ``factor`` times above or below the median of their municipality.
+
+    The median is over all readable years and area levels of the (Municipios, CP); such rows are most
+    likely in another unit. Groups with a median of 0 or less have no scale and give no rows.
+    """
+    keys = ["Municipios", "CP"]
+    rows = scanned.select(
+        municipal_name("municipios").alias("Municipios"),
+        municipal_code("municipios").alias("CP"),
+        F.col("periodo").alias("Periodo"),
+        "distritos",
+        "secciones",
+        "total",
+        parse_decimal("total").alias("value"),
+    )
+    rows = rows.dropna(subset=[*keys, "Periodo", "value"])
+    typical = exact_median(rows, "value", keys, alias="typical").where(F.col("typical") > 0)
+    far = (F.col("value") >= factor * F.col("typical")) | (F.col("value") * factor <= F.col("typical"))
+    found = rows.join(typical, keys).where(far)
+    return found.select(*keys, "Periodo", "distritos", "secciones", "total", "value", "typical", (F.col("value") / F.col("typical")).alias("ratio"))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.functions.text import utrim
 from comarca.operators.pivot import discover_values
+from comarca.session import ensure_checkpoint_dir
 from comarca.sources.reports import KEY_NAME, REGION_LABEL
 
 TOTAL_CATEGORY = "TOTAL_INFRACCIONES_PENALES"
+MONTHS = ("enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto", "septiembre", "octubre", "noviembre", "diciembre")
 
 
 def crime_rate(long: DataFrame, population: DataFrame) -> DataFrame:
@@ -30,6 +32,51 @@ def crime_rate(long: DataFrame, population: DataFrame) -> DataFrame:
     return offences.join(people, [KEY_NAME, "year"]).select(KEY_NAME, "year", "offences", "inhabitants", rate.alias("rate_per_thousand"))
 
 
+def months_covered(label: Column) -> Column:
+    """Months of a period label such as 'Enero-junio 2019' (6) or 'Enero 2019' (1); null for any other text."""
+    label = F.lower(label)
+    months = F.array(*map(F.lit, MONTHS))
+    names = "|".join(MONTHS)
+    first, last = (F.array_position(months, F.regexp_extract(label, rf"^({names})(?:-({names}))? [0-9]{{4}}$", i)) for i in (1, 2))
+    count = F.when(last > 0, last - first + 1).when(first > 0, 1)
+    return F.when(count > 0, count).cast("int")
+
+
+def annual_crime_rate(long: DataFrame, headers: DataFrame, population: DataFrame) -> DataFrame:
+    """``crime_rate`` with every count brought to twelve months first.
+
+    ``headers`` has each report file's column names and period labels; a count whose label names no
+    period has no yearly value. ``min_months`` is the shortest period behind a rate.
+    """
+    columns = headers.select("source_file", F.explode(F.arrays_zip("safe_names", "second_labels")).alias("c"))
+    periods = columns.select("source_file", F.col("c.safe_names").alias("measure_column"), months_covered(F.col("c.second_labels")).alias("months"))
+    name = utrim(KEY_NAME).alias(KEY_NAME)
+    counts = long.where(F.col("category") == TOTAL_CATEGORY).join(periods, ["source_file", "measure_column"], "left").select(name, "year", "n_offences", "months")
+    yearly = F.sum(F.col("n_offences") * 12.0 / F.col("months")).alias("yearly_offences")
+    yearly = counts.groupBy(KEY_NAME, "year").agg(F.min("months").alias("min_months"), yearly)
+    people = crime_rate(long, population).select(KEY_NAME, "year", "inhabitants")
+    rate = F.when(F.col("inhabitants") != 0, 1000.0 * F.col("yearly_offences") / F.col("inhabitants")).alias("rate_per_thousand")
+    return people.join(yearly, [KEY_NAME, "year"]).select(KEY_NAME, "year", "min_months", "yearly_offences", "inhabitants", rate)
+
+
+def rate_by_size(rates: DataFrame, years: tuple[int, int] = (2019, 2020), bounds: tuple[int, ...] = (0, 2000, 10_000, 50_000)) -> DataFrame:
+    """Crime rate by size class and year, over the municipalities with a rate in both years.
+
+    A class is named by its lower bound; the inhabitants of the first year decide it for both.
+    """
+    known = rates.where(F.col("rate_per_thousand").isNotNull() & F.col("year").isin(*years))
+    first = F.max(F.when(F.col("year") == years[0], F.col("inhabitants")))
+    both = known.groupBy(KEY_NAME).agg(first.alias("size"), F.collect_list(F.struct("year", "offences", "inhabitants")).alias("rows")).where(F.size("rows") == len(years))
+    size_from = F.array_max(F.filter(F.array(*[F.lit(b).cast("bigint") for b in bounds]), lambda b: b <= F.col("size")))
+    rows = both.select(size_from.alias("size_from"), F.explode("rows").alias("r")).select("size_from", "r.*")
+    return rows.groupBy("size_from", "year").agg(
+        F.count(F.lit(1)).alias("n_municipalities"),
+        F.sum("offences").alias("offences"),
+        F.sum("inhabitants").alias("inhabitants"),
+        (1000.0 * F.sum("offences") / F.sum("inhabitants")).alias("rate_per_thousand"),
+    )
+
+
 def rate_by_property_type(respondents: DataFrame, rates: DataFrame, population: DataFrame) -> DataFrame:
     """Mean crime rate by year and answer, weighted by the respondents who gave the answer.
 
@@ -51,6 +98,8 @@ def expected_rates(income: DataFrame, rates: DataFrame, shares: DataFrame) -> Da
     each answer in the postcode. Spark adds up the products of the standardised terms; only
     these sums, one row per year, reach the driver, which solves for the coefficients.
     """
+    ensure_checkpoint_dir(shares.sparkSession)
+    shares = shares.select("CP", "answer", "share").checkpoint()  # few rows, read for the answers and for the shares
     answers = discover_values(shares, "answer")
     per_cp = shares.where(F.col("share").isNotNull()).groupBy("CP").agg(F.map_from_entries(F.collect_list(F.struct("answer", "share"))).alias("shares"))
     known = rates.where(F.col("rate_per_thousand").isNotNull())
@@ -58,7 +107,7 @@ def expected_rates(income: DataFrame, rates: DataFrame, shares: DataFrame) -> Da
     rows = rows.join(known.withColumnRenamed("year", "Periodo"), [KEY_NAME, "Periodo"]).join(per_cp, "CP")
     terms = [F.col("total_imputed"), *[F.coalesce(F.try_element_at("shares", F.lit(a)), F.lit(0.0)) for a in answers]]
     names = [f"x{i}" for i in range(len(terms))]
-    rows = rows.select("Municipios", "CP", "Periodo", "rate_per_thousand", *[t.alias(n) for t, n in zip(terms, names)])
+    rows = rows.select("Municipios", "CP", "Periodo", "rate_per_thousand", *[t.alias(n) for t, n in zip(terms, names)]).checkpoint()
     means = [F.avg(c).alias(f"mean_{c}") for c in (*names, "rate_per_thousand")]
     moments = rows.groupBy("Periodo").agg(*means, *[F.stddev_pop(c).alias(f"spread_{c}") for c in names])
     rows = rows.join(moments, "Periodo")
@@ -99,3 +148,37 @@ def rate_by_income_band(income: DataFrame, rates: DataFrame, bands: int = 5) ->
         F.sum("inhabitants").alias("inhabitants"),
         (1000.0 * F.sum("offences") / F.sum("inhabitants")).alias("rate_per_thousand"),
     )
+
+
+def rate_uncertainty(income: DataFrame, rates: DataFrame, bands: int = 3, draws: int = 4000) -> DataFrame:
+    """Mean crime rate by year and income band, with a 95% interval from resampling the municipalities.
+
+    Equal incomes share a band. Every draw picks as many municipalities as the band has, with
+    replacement, by hashes of the draw and place, so a rerun gives the same interval. The draws are
+    dealt out over the tasks; each holds the rates of one band.
+    """
+    keys = ["Periodo", "band"]
+    known = rates.where(F.col("rate_per_thousand").isNotNull()).select(KEY_NAME, F.col("year").alias("Periodo"), F.col("rate_per_thousand").alias("rate"))
+    rows = income.where(F.col("total_imputed").isNotNull()).withColumn(KEY_NAME, utrim("Municipios")).join(known, [KEY_NAME, "Periodo"])
+    year = Window.partitionBy("Periodo")
+    lower = F.rank().over(year.orderBy("total_imputed")) - 1
+    rows = rows.select("Periodo", (1 + F.floor(bands * lower / F.count(F.lit(1)).over(year))).cast("int").alias("band"), "rate")
+    per_band = rows.groupBy(*keys).agg(F.array_sort(F.collect_list("rate")).alias("rates"))
+
+    def drawn(i: Column) -> Column:
+        return F.get("rates", F.pmod(F.xxhash64("draw", i), F.size("rates")).cast("int"))
+
+    each = per_band.select(*keys, "rates", F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw")).repartition(*keys, "draw")
+    total = F.aggregate(F.sequence(F.lit(1), F.size("rates")), F.lit(0.0), lambda sum_, i: sum_ + drawn(i))
+    means = each.select(*keys, (total / F.size("rates")).alias("mean")).groupBy(*keys).agg(F.array_sort(F.collect_list("mean")).alias("means"))
+    tail = int(draws * 0.025)
+    least, most, size = F.get("rates", F.lit(0)), F.get("rates", F.size("rates") - 1), F.size("rates")
+    mean = F.aggregate("rates", F.lit(0.0), lambda sum_, x: sum_ + x) / size
+    same = least == most
+    return per_band.join(means, keys).select(
+        *keys,
+        size.cast("bigint").alias("n_municipalities"),
+        F.when(same, least).otherwise(mean).alias("mean_rate"),
+        F.when(same, least).otherwise(F.get("means", F.lit(tail))).alias("low"),
+        F.when(same, least).otherwise(F.get("means", F.lit(draws - 1 - tail))).alias("high"),
+    )
