@@ -509,6 +509,12 @@ def expected_crime_rates(spark: SparkSession, folder: str) -> DataFrame:
     return rates.expected_rates(income, per_year, answer_shares_by_postcode(spark, folder))
 
 
+def municipality_groups(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Municipality-years grouped by income, crime rate and property types."""
+    income, per_year = _build_together(spark, folder, income_summary, crime_rate_per_inhabitant)
+    return rates.similar_places(income, per_year, answer_shares_by_postcode(spark, folder), k)
+
+
 def municipality_name_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """Municipal codes of every crime report name, despite case, lost accents or a prefix."""
     return name_crosswalk(crime_table(spark, folder), split_income_code_name(spark, folder))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,12 +93,10 @@ def rate_by_property_type(respondents: DataFrame, rates: DataFrame, population:
     return pairs.groupBy("year", "answer").agg(F.count(F.lit(1)).alias("n_postcodes"), total.alias("respondents"), mean.alias("mean_rate"))
 
 
-def expected_rates(income: DataFrame, rates: DataFrame, shares: DataFrame) -> DataFrame:
-    """Crime rate of each municipality-year beside the rate fitted from income and property types.
+def profiles(income: DataFrame, rates: DataFrame, shares: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Municipality-years with an income, a crime rate and respondents, and their terms: income and answer shares.
 
-    A least-squares fit per year explains the rate by a constant, the income and the share of
-    each answer in the postcode. Spark adds up the products of the standardised terms; only
-    these sums, one row per year, reach the driver, which solves for the coefficients.
+    Returns the rows, written down since they are few and read often, and the names of the terms.
     """
     ensure_checkpoint_dir(shares.sparkSession)
     shares = shares.select("CP", "answer", "share").checkpoint()  # few rows, read for the answers and for the shares
@@ -108,6 +108,17 @@ def expected_rates(income: DataFrame, rates: DataFrame, shares: DataFrame) -> Da
     terms = [F.col("total_imputed"), *[F.coalesce(F.try_element_at("shares", F.lit(a)), F.lit(0.0)) for a in answers]]
     names = [f"x{i}" for i in range(len(terms))]
     rows = rows.select("Municipios", "CP", "Periodo", "rate_per_thousand", *[t.alias(n) for t, n in zip(terms, names)]).checkpoint()
+    return rows, names
+
+
+def expected_rates(income: DataFrame, rates: DataFrame, shares: DataFrame) -> DataFrame:
+    """Crime rate of each municipality-year beside the rate fitted from income and property types.
+
+    A least-squares fit per year explains the rate by a constant, the income and the share of
+    each answer in the postcode. Spark adds up the products of the standardised terms; only
+    these sums, one row per year, reach the driver, which solves for the coefficients.
+    """
+    rows, names = profiles(income, rates, shares)
     means = [F.avg(c).alias(f"mean_{c}") for c in (*names, "rate_per_thousand")]
     moments = rows.groupBy("Periodo").agg(*means, *[F.stddev_pop(c).alias(f"spread_{c}") for c in names])
     rows = rows.join(moments, "Periodo")
@@ -182,3 +193,31 @@ def rate_uncertainty(income: DataFrame, rates: DataFrame, bands: int = 3, draws:
         F.when(same, least).otherwise(F.get("means", F.lit(tail))).alias("low"),
         F.when(same, least).otherwise(F.get("means", F.lit(draws - 1 - tail))).alias("high"),
     )
+
+
+def similar_places(income: DataFrame, rates: DataFrame, shares: DataFrame, k: int = 5, starts: int = 5) -> DataFrame:
+    """Group municipality-years with a similar income, crime rate and mix of answers, by k-means.
+
+    Every variable is scaled to mean 0 and standard deviation 1; a constant one counts for nothing. The
+    best of several ``starts`` is taken. Groups are numbered from 1 by rising mean income, and there
+    are fewer than ``k`` where there are fewer different profiles. ``distance`` is that to the own centre.
+    """
+    rows, terms = profiles(income, rates, shares)
+    terms = ["rate_per_thousand", *terms]
+    measures = {"mean": F.avg, "spread": F.stddev_pop, "least": F.min, "most": F.max}
+    scale = rows.agg(*[measure(c).alias(f"{name}_{c}") for c in terms for name, measure in measures.items()]).first()
+    varied = {c for c in terms if scale[f"least_{c}"] != scale[f"most_{c}"]}
+    scaled = [(F.col(c) - scale[f"mean_{c}"]) / scale[f"spread_{c}"] if c in varied else F.lit(0.0) for c in terms]
+    rows = rows.select("Municipios", "CP", "Periodo", F.col("x0").alias("income"), array_to_vector(F.array(*scaled)).alias("features"))
+    groups = min(k, rows.select("features").distinct().limit(k).count())
+    if groups < 2:
+        return rows.select("Municipios", "CP", "Periodo", F.lit(1).alias("group_no"), F.lit(0.0).alias("distance"))
+    models = [KMeans(k=groups, seed=seed, maxIter=300, tol=0.0, initSteps=5).fit(rows) for seed in range(starts)]
+    best = min(models, key=lambda m: (-sum(size > 0 for size in m.summary.clusterSizes), m.summary.trainingCost))
+    found = best.transform(rows)
+    means = {r["prediction"]: r["income"] for r in found.groupBy("prediction").agg(F.avg("income").alias("income")).collect()}
+    order = sorted(means, key=lambda c: (means[c], c))
+    centres = F.array(*[F.array(*[F.lit(float(x)) for x in centre]) for centre in best.clusterCenters()])
+    gaps = F.zip_with(vector_to_array("features"), F.get(centres, F.col("prediction")), lambda a, b: (a - b) * (a - b))
+    number = F.array_position(F.array(*map(F.lit, order)), F.col("prediction")).cast("int")
+    return found.select("Municipios", "CP", "Periodo", number.alias("group_no"), F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda x, y: x + y)).alias("distance"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comarca import jobs
-from comarca.plans.population import months_covered, rate_by_size, rate_uncertainty
+from comarca.plans.population import months_covered, rate_by_size, rate_uncertainty, similar_places
 
 
 @pytest.mark.parametrize("folder_name, share", [("sf0.001", 0.01), ("odd", 0.05)])
@@ -96,3 +96,19 @@ def test_intervals_hold_most_resampled_means(spark):
             edge = 1e-9
             assert (means < r.low - edge).mean() <= 0.04 and (means <= r.low + edge).mean() >= 0.01
             assert (means > r.high + edge).mean() <= 0.04 and (means >= r.high - edge).mean() >= 0.01
+
+
+def test_similar_places_form_groups(spark):
+    pick = np.random.RandomState(3)
+    # Three kinds of place: poor with many alarms, middling, and rich with few.
+    kinds = {f"{i:05}": i % 3 for i in range(60)}
+    noise = {cp: pick.uniform(-0.01, 0.01, 3).tolist() for cp in kinds}
+    income = spark.createDataFrame([(f"m{cp}", cp, 2019, 1e4 * (1 + kind + noise[cp][0])) for cp, kind in kinds.items()], "Municipios string, CP string, Periodo int, total_imputed double")
+    rates = spark.createDataFrame([(f"m{cp}", 2019, 30.0 - 10 * kind + noise[cp][1]) for cp, kind in kinds.items()], "Municipio string, year int, rate_per_thousand double")
+    shares = spark.createDataFrame([(cp, answer, share) for cp, kind in kinds.items() for answer, share in (("Alarma", 0.5 - 0.2 * kind + noise[cp][2]), ("Piso", 1.0))], "CP string, answer string, share double")
+    got = similar_places(income, rates, shares, k=3).collect()
+    assert {r.CP: r.group_no - 1 for r in got} == kinds
+    assert all(0 < r.distance < 0.2 for r in got)
+    one = similar_places(income.limit(1), rates, shares).collect()
+    assert [(r.group_no, r.distance) for r in one] == [(1, 0.0)]
+    assert similar_places(income.limit(0), rates, shares).count() == 0
