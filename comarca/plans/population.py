@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,29 +193,61 @@ def rate_uncertainty(income: DataFrame, rates: DataFrame, bands: int = 3, draws:
     )
 
 
-def similar_places(income: DataFrame, rates: DataFrame, shares: DataFrame, k: int = 5, starts: int = 5) -> DataFrame:
+def seed_centres(points: np.ndarray, k: int, starts: int = 100) -> np.ndarray:
+    """Centres of the best of many k-means runs over a few points, each started from points far apart."""
+    pick, best, least = np.random.default_rng(0), points[:k], np.inf
+    for _ in range(starts):
+        centres = points[pick.integers(len(points), size=1)]
+        while len(centres) < k:
+            far = ((points[:, None] - centres) ** 2).sum(2).min(1)
+            centres = np.vstack([centres, points[pick.choice(len(points), p=far / far.sum())]])
+        for _ in range(50):
+            gaps = ((points[:, None] - centres) ** 2).sum(2)
+            nearest = gaps.argmin(1)
+            moved = np.stack([points[nearest == i].mean(0) if (nearest == i).any() else c for i, c in enumerate(centres)])
+            if np.allclose(moved, centres, rtol=0, atol=1e-12):
+                break
+            centres = moved
+        if gaps.min(1).sum() < least:
+            best, least = centres, gaps.min(1).sum()
+    return best
+
+
+def similar_places(income: DataFrame, rates: DataFrame, shares: DataFrame, k: int = 5, sample: int = 1000, steps: int = 100) -> DataFrame:
     """Group municipality-years with a similar income, crime rate and mix of answers, by k-means.
 
     Every variable is scaled to mean 0 and standard deviation 1; a constant one counts for nothing. The
-    best of several ``starts`` is taken. Groups are numbered from 1 by rising mean income, and there
-    are fewer than ``k`` where there are fewer different profiles. ``distance`` is that to the own centre.
+    centres start from the best grouping of at most ``sample`` rows and then move over all rows until they
+    rest. Groups are numbered from 1 by rising mean income, and there are fewer than ``k`` where there are
+    fewer different profiles. ``distance`` is that to the own centre.
     """
     rows, terms = profiles(income, rates, shares)
     terms = ["rate_per_thousand", *terms]
     measures = {"mean": F.avg, "spread": F.stddev_pop, "least": F.min, "most": F.max}
     scale = rows.agg(*[measure(c).alias(f"{name}_{c}") for c in terms for name, measure in measures.items()]).first()
-    varied = {c for c in terms if scale[f"least_{c}"] != scale[f"most_{c}"]}
-    scaled = [(F.col(c) - scale[f"mean_{c}"]) / scale[f"spread_{c}"] if c in varied else F.lit(0.0) for c in terms]
-    rows = rows.select("Municipios", "CP", "Periodo", F.col("x0").alias("income"), array_to_vector(F.array(*scaled)).alias("features"))
-    groups = min(k, rows.select("features").distinct().limit(k).count())
-    if groups < 2:
-        return rows.select("Municipios", "CP", "Periodo", F.lit(1).alias("group_no"), F.lit(0.0).alias("distance"))
-    models = [KMeans(k=groups, seed=seed, maxIter=300, tol=0.0, initSteps=5).fit(rows) for seed in range(starts)]
-    best = min(models, key=lambda m: (-sum(size > 0 for size in m.summary.clusterSizes), m.summary.trainingCost))
-    found = best.transform(rows)
-    means = {r["prediction"]: r["income"] for r in found.groupBy("prediction").agg(F.avg("income").alias("income")).collect()}
-    order = sorted(means, key=lambda c: (means[c], c))
-    centres = F.array(*[F.array(*[F.lit(float(x)) for x in centre]) for centre in best.clusterCenters()])
-    gaps = F.zip_with(vector_to_array("features"), F.get(centres, F.col("prediction")), lambda a, b: (a - b) * (a - b))
-    number = F.array_position(F.array(*map(F.lit, order)), F.col("prediction")).cast("int")
-    return found.select("Municipios", "CP", "Periodo", number.alias("group_no"), F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda x, y: x + y)).alias("distance"))
+    varied = [c for c in terms if scale[f"least_{c}"] != scale[f"most_{c}"]]
+    scaled = [((F.col(c) - scale[f"mean_{c}"]) / scale[f"spread_{c}"]).alias(c) for c in varied]
+    rows = rows.select("Municipios", "CP", "Periodo", F.col("x0").alias("income"), F.struct(F.lit(0.0).alias("none"), *scaled).alias("p"))
+    names = ["none", *varied]
+    k = min(k, rows.select("p").distinct().limit(k).count())
+    some = rows.select("p").distinct().orderBy(F.xxhash64("p"), "p").limit(sample).collect() if k else []
+    centres = seed_centres(np.array([list(r.p) for r in some]), k) if k else np.zeros((1, len(names)))
+
+    def gaps(centres: np.ndarray) -> Column:
+        return F.array(*[sum(((F.col("p")[c] - float(x)) * (F.col("p")[c] - float(x)) for c, x in zip(names, centre)), F.lit(0.0)) for centre in centres])
+
+    for _ in range(steps):
+        near = F.array_position(gaps(centres), F.array_min(gaps(centres))).cast("int")
+        found = rows.groupBy(near.alias("group")).agg(F.avg("income").alias("income"), *[F.avg(F.col("p")[c]).alias(c) for c in names]).collect()
+        moved = centres.copy()
+        for r in found:
+            moved[r["group"] - 1] = [r[c] for c in names]
+        rest = np.allclose(moved, centres, rtol=0, atol=1e-12)
+        centres = moved
+        if rest:
+            break
+    order = [r["group"] for r in sorted(found, key=lambda r: (r["income"], r["group"]))]
+    rows = rows.withColumn("gaps", gaps(centres))
+    near = F.array_position("gaps", F.array_min("gaps")).cast("int")
+    number = F.array_position(F.array(*map(F.lit, order or [1])), near).cast("int")
+    return rows.select("Municipios", "CP", "Periodo", number.alias("group_no"), F.sqrt(F.array_min("gaps")).alias("distance"))
