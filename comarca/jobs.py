@@ -256,6 +256,21 @@ def repaired_contact_answers(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.repaired_postcodes(_contact(spark, folder))
 
 
+def postcode_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which each person kept one postcode."""
+    return journeys.postcode_stays(_contact(spark, folder))
+
+
+def contact_visits_by_inactivity(spark: SparkSession, folder: str, pause_minutes: int = 30) -> DataFrame:
+    """Visits of each person, split at pauses instead of by session token."""
+    return journeys.visits(_contact(spark, folder), pause_minutes)
+
+
+def silent_respondents(spark: SparkSession, folder: str) -> DataFrame:
+    """People who answered on several days and then not for sixty days."""
+    return journeys.silent_respondents(_contact(spark, folder))
+
+
 def frequent_answer_paths(spark: SparkSession, folder: str, least_share: float = 0.01) -> DataFrame:
     """Orders of answers that many sessions share."""
     return journeys.frequent_paths(_contact(spark, folder), least_share)

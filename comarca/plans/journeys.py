@@ -1,19 +1,22 @@
-"""What single people and sessions answered over time: repaired postcodes, common paths, reach per month."""
+"""What single people and sessions answered over time: postcodes, visits, silence, common paths, reach per month."""
 
 from __future__ import annotations
 
 import math
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.functions.labels import clean_session_id, is_postcode
 from comarca.functions.text import utrim
 from comarca.operators.dedupe import distinct_lines
+from comarca.operators.spells import number_spells
 from comarca.session import ensure_checkpoint_dir
 
 SKETCH_BUCKETS = 14  # log2; estimates are off by less than 1 % as a rule
+LINE_ORDER = ("answered_at", "source_file", "line_no")
+DAY = 86_400_000_000  # microseconds
 
 
 def repaired_postcodes(scanned: DataFrame) -> DataFrame:
@@ -40,6 +43,70 @@ def repaired_postcodes(scanned: DataFrame) -> DataFrame:
     return rows.select("source_file", "line_no", "dni", "funnel_q", F.coalesce("own", "earlier").alias("CP"), origin.alias("origin"))
 
 
+def postcode_stays(scanned: DataFrame) -> DataFrame:
+    """The periods in which each person kept answering from one postcode, numbered in order of time.
+
+    Lines without a person or a well-formed postcode do not interrupt a stay. An id that many
+    people share changes its postcode often and has many short stays.
+    """
+    own = utrim("cp")
+    lines = distinct_lines(scanned.where(F.col("dni").isNotNull() & is_postcode(own)), "dni", own.alias("CP"), "answered_at")
+    stays = number_spells(lines, "dni", LINE_ORDER, lambda before, this: before["CP"] != this["CP"])
+    return stays.groupBy("dni", F.col("spell").alias("stay"), "CP").agg(
+        F.min("answered_at").alias("first_at"), F.max("answered_at").alias("last_at"), F.count(F.lit(1)).alias("n_lines")
+    )
+
+
+def visits(scanned: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Each person's lines split into visits wherever more than ``pause_minutes`` pass between two lines.
+
+    Session tokens play no part; ``n_sessions`` counts those of a visit, so tokens that change
+    within a visit show. Lines without a person belong to no visit.
+    """
+    lines = distinct_lines(
+        scanned.where(F.col("dni").isNotNull()), "dni", "answered_at", "funnel_q", clean_session_id("session_id").alias("session")
+    )
+
+    def after_pause(before: Column, this: Column) -> Column:
+        return F.timestamp_diff("MICROSECOND", before["answered_at"], this["answered_at"]) > pause_minutes * 60_000_000
+
+    return number_spells(lines, "dni", LINE_ORDER, after_pause).groupBy("dni", F.col("spell").alias("visit")).agg(
+        F.min("answered_at").alias("first_at"),
+        F.max("answered_at").alias("last_at"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("funnel_q").alias("n_answers"),
+        F.count_distinct("session").alias("n_sessions"),
+    )
+
+
+def timely_answers(scanned: DataFrame, max_delay_days: int) -> DataFrame:
+    """Person and time ``at`` of all lines loaded within ``max_delay_days`` of their answer.
+
+    An answer dated after its load counts from the load.
+    """
+    delay = F.timestamp_diff("MICROSECOND", F.col("answered_at"), F.col("loaded_at"))
+    rows = scanned.where(F.col("dni").isNotNull() & (delay <= max_delay_days * DAY))
+    return rows.select("dni", F.least("answered_at", "loaded_at").alias("at"))
+
+
+def silent_respondents(scanned: DataFrame, silence_days: int = 60, least_days: int = 3, max_delay_days: int = 60) -> DataFrame:
+    """People who answered on ``least_days`` days or more and then fell silent for ``silence_days``.
+
+    One row per such time: a person who comes back and falls silent again has two. A silence
+    counts once no line that may still arrive, up to ``max_delay_days`` late, can end it.
+    """
+    answers = timely_answers(scanned, max_delay_days)
+    (latest,) = answers.agg(F.max("at")).first()
+    days = answers.groupBy("dni", F.to_date("at").alias("day")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    by_day = Window.partitionBy("dni").orderBy("day")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("last").over(by_day), F.col("first"))
+    days = days.withColumn("returns", (pause > silence_days * DAY).cast("int"))
+    days = days.withColumn("spell", F.coalesce(F.sum("returns").over(by_day), F.lit(0)))
+    spells = days.groupBy("dni", "spell").agg(F.min("first").alias("first_at"), F.max("last").alias("last_at"), F.count(F.lit(1)).alias("n_days"))
+    since = F.timestamp_diff("MICROSECOND", F.col("last_at"), F.lit(latest).cast("timestamp_ntz"))
+    return spells.where((F.col("n_days") >= least_days) & (since >= (silence_days + max_delay_days) * DAY)).drop("spell")
+
+
 def frequent_paths(scanned: DataFrame, least_share: float = 0.01) -> DataFrame:
     """Orders of two or more answers that at least ``least_share`` of the answering sessions contain.
 

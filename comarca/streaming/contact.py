@@ -14,6 +14,8 @@ State per job:
 * dedupe: one minimum (loaded_at, source_file, line_no) row per key;
 * hourly counts: the distinct lines loaded within the watermark (sixty days),
   after which Spark drops them;
+* silent respondents: one row per person who answered within the last sixty days
+  and the time that lines may be late, with the days of the answers;
 * quarantine: none (a per-line rule).
 """
 
@@ -28,6 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from comarca.functions.text import utrim
 from comarca.plans.contact import answer_levels, contact_quarantine_reasons, summary_from_counts
+from comarca.plans.journeys import timely_answers
 from comarca.sources.tables import scan_contact_answers
 from comarca.streaming.sinks import CommittedLog
 
@@ -212,6 +215,32 @@ def read_contact_dedupe(spark: SparkSession, state: str) -> DataFrame:
     return CommittedLog(table).latest(spark, list(DEDUPE_KEYS), schema)
 
 
+# ---------------------------------------------------------------- silent respondents
+
+
+def silent_respondents_stream(
+    spark: SparkSession, source: str, state: str, silence_days: int = 60, least_days: int = 3, max_delay_days: int = 60
+) -> None:
+    """Report people who answered on several days once they have been silent for ``silence_days``.
+
+    A person's answers form a session window that closes after the silence. It is written when
+    the watermark passes its end, so no line up to ``max_delay_days`` late can reopen it.
+    """
+    checkpoint, table = _paths(state, "silent_respondents")
+    answers = timely_answers(read_contact_stream(spark, source), max_delay_days).withColumn("instant", utc_instant(F.col("at")))
+    spells = answers.withWatermark("instant", f"{max_delay_days} days").groupBy("dni", F.session_window("instant", f"{silence_days} days"))
+    days = F.size(F.collect_set(F.to_date("at"))).cast("long")
+    spells = spells.agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"), days.alias("n_days"))
+    silent = spells.where(F.col("n_days") >= least_days).drop("session_window")
+    run_available(silent.writeStream.outputMode("append").foreachBatch(CommittedLog(table).write), checkpoint)
+
+
+def read_silent_respondents(spark: SparkSession, state: str) -> DataFrame:
+    _, table = _paths(state, "silent_respondents")
+    schema = "dni string, first_at timestamp_ntz, last_at timestamp_ntz, n_days long"
+    return CommittedLog(table).rows(spark, schema).select("dni", "first_at", "last_at", "n_days")
+
+
 # ---------------------------------------------------------------- quarantine routing
 
 
