@@ -50,6 +50,10 @@ CONTACT_SCHEMA = StructType(
 )
 
 
+# Joins a person's answers within each task before the shuffle, so a very frequent id stays small.
+MERGE_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
 def read_contact_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving contact files as a token-cleaned stream, oldest files first.
 
@@ -232,7 +236,12 @@ def silent_respondents_stream(
     days = F.size(F.collect_set(F.to_date("at"))).cast("long")
     spells = spells.agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"), days.alias("n_days"))
     silent = spells.where(F.col("n_days") >= least_days).drop("session_window")
-    run_available(silent.writeStream.outputMode("append").foreachBatch(CommittedLog(table).write), checkpoint)
+    usual = spark.conf.get(MERGE_EARLY)
+    spark.conf.set(MERGE_EARLY, "true")
+    try:
+        run_available(silent.writeStream.outputMode("append").foreachBatch(CommittedLog(table).write), checkpoint)
+    finally:
+        spark.conf.set(MERGE_EARLY, usual)
 
 
 def read_silent_respondents(spark: SparkSession, state: str) -> DataFrame:
