@@ -28,7 +28,7 @@ from comarca.llm import (
 )
 
 #: URL prefixes with a fixed verdict.
-URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow", "com/de/": "block"}
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
