@@ -10,6 +10,7 @@ import pytest
 
 from comarca import jobs
 from comarca.functions.text import MISSING_TOKENS
+from comarca.operators.profile import column_profile
 from comarca.plans.income import parsed_rows
 from comarca.sources.tables import INCOME, read_table, scan_income_rows
 from tests.compare import rows_of_duckdb
@@ -78,6 +79,20 @@ def test_raw_column_profile_matches_brute_force(spark, folder):
             assert got[(table, col)] == want, (table, col)
 
 
+def test_column_profile_of_every_kind_of_column(spark):
+    long = "x" * 40
+    rows = [(1, 0.5, True, long + "a", None), (1, None, True, long + "b", None), (2, 0.5, None, "NA", None), (None, 1.5, False, long + "a", None)]
+    df = spark.createDataFrame(rows, "`a.b` int, ratio double, flag boolean, value string, n string")
+    got = {tuple(r) for r in column_profile(df, "t").collect()}
+    assert got == {
+        ("t", "a.b", 4, 1, 0, 2, None),
+        ("t", "ratio", 4, 1, 0, 2, None),
+        ("t", "flag", 4, 1, 0, 2, None),
+        ("t", "value", 4, 0, 1, 3, 41),
+        ("t", "n", 4, 4, 0, 0, None),
+    }
+
+
 def test_report_validation_counts(spark, folder):
     got = jobs.crime_report_validation(spark, folder).collect()
     assert len(got) == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -37,3 +38,9 @@ def test_year_filter_reaches_the_income_scan(spark, data_root):
 def test_report_line_scan_prunes_to_the_data_lines(spark, data_root):
     plan = plan_of(jobs.crime_table(spark, os.path.join(data_root, "sf0.001")))
     assert "GreaterThan(line_no,7)" in plan
+
+
+def test_column_profile_reduces_one_column_at_a_time(spark, data_root):
+    plan = plan_of(jobs.raw_column_profile(spark, os.path.join(data_root, "sf0.001")))
+    scans = re.findall(r"ReadSchema: struct<([^>]*)", plan)
+    assert len(scans) == 15 and not any("," in columns for columns in scans)
